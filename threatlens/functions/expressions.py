@@ -16,9 +16,13 @@ from threatlens.vocab import RISK_BANDS
 WORD_CHARS = "A-Za-z0-9_"
 
 
+# Whitespace of any kind: ASCII controls, Unicode space separators and next-line.
+WHITESPACE_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing whitespace of any kind (``trim`` removes only spaces)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
 def risk_band(score: Column) -> Column:

@@ -14,7 +14,7 @@ from threatlens.vocab import FAMILY_TAGS, FEED_SNAPSHOT_DATE
 
 # ---------------------------------------------------------------- reference SQL pieces
 
-_WS = r"'^\s+|\s+$'"
+_WS = r"'^[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]+$'"
 _FAMILY_CASE = "CASE lower(t) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FAMILY_TAGS.items()) + " END"
 _FAMILY_KEYS = ", ".join(f"'{k}'" for k in FAMILY_TAGS)
 

@@ -32,3 +32,7 @@ def ingest_tables(spark: SparkSession, tables_dir: str, target: str) -> DataFram
 def ingest_base_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load and write the ten base tables into a fresh folder of the workspace."""
     return ingest_tables(spark, tables_dir, run_folder(spark, "ingest"))
+
+
+INGEST_BASE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in BASE_TABLES)

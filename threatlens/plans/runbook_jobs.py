@@ -18,7 +18,7 @@ from threatlens.operators import models, runbook
 from threatlens.session import run_folder
 from threatlens.sources.sinks import replace_runbook, save_table, table_dir
 from threatlens.sources.tables import read_table
-from threatlens.vocab import PLAYS
+from threatlens.vocab import PLAYS, SYMPTOMS, TOOLS
 
 REVIEWER = "analyst-x"
 REVIEWED_AT = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -173,3 +173,61 @@ def features_from_model(investigations: DataFrame, model: models.Model) -> DataF
                       clean("investigative_steps", TOOLS).alias("investigative_steps"),
                       clean("containment_actions", PLAYS).alias("containment_actions"),
                       parsed["outcome"].alias("outcome"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _vocab_list(words: list[str]) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+_NON_WORD = "[^A-Za-z0-9_]"
+_NOTES = "coalesce(summary, '') || ' ' || coalesce(detailed_notes, '')"
+_WS_CLASS = r"[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]"
+
+
+def _phrase_filter(vocab: list[str], text: str) -> str:
+    return (f"list_sort(list_filter({_vocab_list(vocab)}, lambda t: regexp_matches({text}, "
+            f"'(?i)(' || t || '|' || replace(t, '_', ' ') || ')')))")
+
+
+EXTRACT_FEATURES_SQL = f"""WITH n AS (SELECT *, {_NOTES} AS txt FROM investigations)
+SELECT investigation_id, related_account_id, title, severity,
+  list_sort(list_filter({_vocab_list(SYMPTOMS)},
+    lambda t: regexp_matches(txt, '(?i)(^|{_NON_WORD})' || t || '({_NON_WORD}|$)'))) AS symptoms,
+  {_phrase_filter(TOOLS, 'txt')} AS investigative_steps,
+  {_phrase_filter(PLAYS, "regexp_extract(txt, 'Response:([^.]*)', 1)")} AS containment_actions,
+  CASE WHEN position('Outcome:' IN txt) > 0 THEN regexp_replace(regexp_extract(txt, 'Outcome:([^.]*)', 1),
+    '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') END AS outcome
+FROM n"""
+
+PATTERN_SUPPORT_SQL = f"""WITH f AS ({EXTRACT_FEATURES_SQL})
+SELECT array_to_string(symptoms, ',') AS symptom_key, array_to_string(containment_actions, ',') AS containment_key,
+  count(*) AS support, coalesce(list_sort(list_distinct(list(outcome) FILTER (WHERE outcome IS NOT NULL))),
+  CAST([] AS VARCHAR[])) AS outcomes
+FROM f GROUP BY 1, 2"""
+
+def _model_json_sql(where: str = "TRUE") -> str:
+    fence = r"(?s)```[A-Za-z0-9_+\-]*(.*?)```"
+    return f"""WITH b AS (SELECT conv_id, turn, CASE WHEN regexp_matches(text, '{fence}')
+    THEN regexp_extract(text, '{fence}', 1) ELSE text END AS block FROM conversations WHERE {where}),
+  c AS (SELECT conv_id, turn, regexp_extract(block, '(?s)(\\{{.*\\}})', 1) AS cand FROM b)
+SELECT conv_id, turn, CASE WHEN cand <> '' AND json_valid(cand) AND json_type(cand) = 'OBJECT' THEN cand END AS json
+FROM c"""
+
+
+PARSE_MODEL_JSON_SQL = _model_json_sql()
+
+PARSE_DECISIONS_SQL = f"""WITH j AS ({_model_json_sql("role = 'assistant'")})
+SELECT conv_id, turn,
+  CASE WHEN json_extract_string(json, '$.play') IN ({", ".join(f"'{p}'" for p in PLAYS)})
+    THEN json_extract_string(json, '$.play') END AS play,
+  coalesce(json_extract_string(json, '$.rationale'), '') AS rationale
+FROM j"""
+
+EXTRACT_INCIDENT_IDS_SQL = f"""WITH u AS (SELECT conv_id, text, row_number() OVER (PARTITION BY conv_id
+  ORDER BY turn DESC, text DESC NULLS LAST) AS rn FROM conversations WHERE role = 'user')
+SELECT conv_id, CASE WHEN regexp_extract(coalesce(text, ''), 'INC-[0-9]+', 0) <> ''
+  THEN regexp_extract(coalesce(text, ''), 'INC-[0-9]+', 0)
+  ELSE coalesce(regexp_replace(text, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g'), '') END AS incident_ref
+FROM u WHERE rn = 1"""

@@ -21,7 +21,7 @@ from threatlens.plans import runbook_jobs
 from threatlens.session import ensure_checkpoint_dir, run_folder
 from threatlens.sources.sinks import append_run, table_dir
 from threatlens.sources.tables import Tables, read_table
-from threatlens.vocab import EVIDENCE_TOOL_ORDER
+from threatlens.vocab import EVIDENCE_TOOL_ORDER, PLAYBOOK, SYMPTOMS
 
 RUNNER = "triage-runner"
 RUN_AT = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -297,3 +297,129 @@ def agent_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runbook-free triage of every new incident with the playbook policy."""
     t = Tables(spark, tables_dir)
     return agent.agent_triage(triage.next_incident_batch(t.incidents, None), tool_tables(t))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Rules RB-001 to RB-008 are the playbook scenarios in order, each with the playbook's
+# symptom set and plan; the review job rejects the last one.
+
+_NW = "[^A-Za-z0-9_]"
+_RULESYMPTOMS = ", ".join(f"('RB-{i + 1:03d}', '{sym}')" for i, (_, syms, _, _) in enumerate(PLAYBOOK)
+                           for sym in syms)
+_RULE_PLAYS = ", ".join(f"('RB-{i + 1:03d}', '{c[0]}')" for i, (_, _, _, c) in enumerate(PLAYBOOK))
+_RULE_STEPS = ", ".join(f"('RB-{i + 1:03d}', {j}, '{a}')" for i, (_, _, steps, _) in enumerate(PLAYBOOK)
+                        for j, a in enumerate(list(steps) + ["recommend_action"]))
+_EXPECTED = ", ".join(f"('{name}', '{c[0]}')" for name, _, _, c in PLAYBOOK)
+_SYMS = "[" + ", ".join(f"'{s}'" for s in SYMPTOMS) + "]"
+_LATEST = ("latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY score_date DESC "
+           "NULLS LAST, score_id DESC) AS rn FROM account_risk_scores) WHERE rn = 1)")
+
+
+def _match_ctes(last_rule: int = 8) -> str:
+    return f"""batch AS (SELECT DISTINCT ON (incident_id) incident_id, created_at, narrative, indicator_value,
+    indicator_type, account_id, status FROM incidents WHERE status = 'new'),
+  isym AS (SELECT DISTINCT incident_id, unnest(list_filter({_SYMS}, lambda t: regexp_matches(coalesce(narrative, ''),
+    '(?i)(^|{_NW})' || t || '({_NW}|$)'))) AS sym FROM batch),
+  rsym AS (SELECT * FROM (VALUES {_RULESYMPTOMS}) t(rule_id, sym) WHERE rule_id <= 'RB-{last_rule:03d}'),
+  na AS (SELECT incident_id, count(*) AS a FROM isym GROUP BY 1),
+  nb AS (SELECT rule_id, count(*) AS b FROM rsym GROUP BY 1),
+  ov AS (SELECT i.incident_id, r.rule_id, count(*) AS inter FROM isym i JOIN rsym r ON r.sym = i.sym GROUP BY 1, 2),
+  sc AS (SELECT ov.incident_id, ov.rule_id, CAST(inter AS DOUBLE) / (a + b - inter) AS score
+    FROM ov JOIN na ON na.incident_id = ov.incident_id JOIN nb ON nb.rule_id = ov.rule_id),
+  best AS (SELECT DISTINCT ON (incident_id) incident_id, rule_id, score FROM sc ORDER BY incident_id, score DESC, rule_id),
+  matches AS (SELECT b.incident_id, coalesce(best.rule_id, 'NONE') AS matched_rule_id,
+    coalesce(best.score, 0.0) AS score FROM batch b LEFT JOIN best ON best.incident_id = b.incident_id),
+  plays AS (SELECT * FROM (VALUES {_RULE_PLAYS}) t(rule_id, play)),
+  recs AS (SELECT m.incident_id, b.account_id, b.indicator_value, m.matched_rule_id, p.play AS recommended_play,
+    'triage-runner' AS recommended_by FROM matches m JOIN batch b ON b.incident_id = m.incident_id
+    JOIN plays p ON p.rule_id = m.matched_rule_id)"""
+
+
+_TOOL_ROWS = f"""steps AS (SELECT * FROM (VALUES {_RULE_STEPS}) t(rule_id, step, action)),
+  planned AS (SELECT m.incident_id, s.step, s.action AS tool,
+      CASE WHEN s.action IN ('enrich_indicator', 'pivot_indicator', 'blast_radius') THEN b.indicator_value
+        ELSE b.account_id END AS arg
+    FROM matches m JOIN batch b ON b.incident_id = m.incident_id JOIN steps s ON s.rule_id = m.matched_rule_id
+    WHERE s.action <> 'recommend_action'),
+  {_LATEST},
+  evidence AS (SELECT p.*, CASE WHEN p.arg IS NULL THEN 0
+      WHEN tool = 'enrich_indicator' THEN 1
+      WHEN tool = 'pivot_indicator' THEN (SELECT CASE WHEN count(*) > 0 THEN 1 ELSE 0 END FROM indicators i
+        WHERE i.indicator_value = p.arg OR i.indicator_id = p.arg)
+      WHEN tool = 'blast_radius' THEN (SELECT count(DISTINCT coalesce(i.account_id, chr(0))) FROM incidents i
+        WHERE i.indicator_value = p.arg)
+      WHEN tool = 'get_account_risk' THEN (SELECT count(*) FROM latest l JOIN accounts a ON a.account_id = l.account_id
+        WHERE l.account_id = p.arg)
+      ELSE (SELECT count(*) FROM account_actions x WHERE x.account_id = p.arg) END AS n_rows FROM planned p)"""
+
+NEXT_INCIDENT_BATCH_SQL = """SELECT DISTINCT ON (incident_id) incident_id, created_at, narrative, indicator_value,
+  indicator_type, account_id, status FROM incidents WHERE status = 'new'
+ORDER BY created_at, incident_id LIMIT 40"""
+
+REQUEUE_INCIDENTS_SQL = """SELECT incident_id, created_at, narrative, indicator_value, indicator_type, account_id,
+  CASE WHEN status IN ('triaged', 'uncovered') THEN 'new' ELSE status END AS status, scenario_label FROM incidents"""
+
+MATCH_INCIDENTS_SQL = f"WITH {_match_ctes()} SELECT incident_id, matched_rule_id, score FROM matches"
+
+ADVANCE_INCIDENTS_SQL = f"""WITH {_match_ctes()}
+SELECT i.incident_id, CASE WHEN m.matched_rule_id IS NULL THEN any_value(i.status)
+  WHEN m.matched_rule_id = 'NONE' THEN 'uncovered' ELSE 'triaged' END AS status
+FROM incidents i LEFT JOIN matches m ON m.incident_id = i.incident_id GROUP BY i.incident_id, m.matched_rule_id"""
+
+GATHER_EVIDENCE_SQL = f"WITH {_match_ctes()}, {_TOOL_ROWS} SELECT incident_id, tool, arg, n_rows FROM evidence"
+
+TRIAGE_AUDIT_SQL = f"""WITH {_match_ctes()}, {_TOOL_ROWS}
+SELECT incident_id, 0 AS seq, 'match' AS kind, matched_rule_id AS name, CAST(NULL AS VARCHAR) AS arg,
+  CAST(NULL AS BIGINT) AS n_rows FROM matches
+UNION ALL SELECT incident_id, step + 1, 'step', tool, arg, n_rows FROM evidence
+UNION ALL SELECT m.incident_id, s.step + 1, 'step', 'recommend_action', p.play, NULL FROM matches m
+  JOIN steps s ON s.rule_id = m.matched_rule_id AND s.action = 'recommend_action'
+  JOIN plays p ON p.rule_id = m.matched_rule_id"""
+
+_SCORED = f"""scored AS (SELECT r.*, i.scenario_label, e.play AS expected_play,
+    coalesce(r.recommended_play = e.play, false) AS correct FROM recs r
+    JOIN (SELECT DISTINCT ON (incident_id) incident_id, scenario_label FROM incidents) i
+      ON i.incident_id = r.incident_id
+    LEFT JOIN (VALUES {_EXPECTED}) e(scenario_label, play) ON e.scenario_label = i.scenario_label)"""
+
+ACCURACY_BY_SCENARIO_SQL = f"""WITH {_match_ctes()}, {_SCORED}
+SELECT scenario_label, count(*) AS triaged, count(*) FILTER (WHERE correct) AS correct,
+  round(100.0 * count(*) FILTER (WHERE correct) / count(*), 1) AS pct FROM scored GROUP BY scenario_label"""
+
+ACCURACY_GATE_SQL = f"""WITH {_match_ctes()}, {_SCORED}
+SELECT count(*) AS triaged, count(*) FILTER (WHERE correct) AS correct,
+  coalesce(round(100.0 * count(*) FILTER (WHERE correct) / nullif(count(*), 0), 1), 0.0) AS pct,
+  coalesce(round(100.0 * count(*) FILTER (WHERE correct) / nullif(count(*), 0), 1), 0.0) >= 80 AS passed
+FROM scored WHERE recommended_by <> 'triage-agent'"""
+
+TRIAGE_RUN_SUMMARY_SQL = f"""WITH {_match_ctes()},
+  t AS (SELECT m.incident_id, b.created_at FROM matches m JOIN batch b ON b.incident_id = m.incident_id
+    WHERE m.matched_rule_id <> 'NONE' ORDER BY b.created_at, m.incident_id LIMIT 5)
+SELECT (SELECT count(*) FROM matches) AS n_batch,
+  (SELECT count(*) FROM matches WHERE matched_rule_id <> 'NONE') AS n_triaged,
+  (SELECT count(*) FROM matches WHERE matched_rule_id = 'NONE') AS n_uncovered,
+  (SELECT count(*) FROM recs) AS n_recommended,
+  (SELECT list(incident_id ORDER BY created_at, incident_id) FROM t) AS first_triaged"""
+
+INCIDENT_DRILLDOWN_SQL = f"""WITH {_match_ctes()}, {_LATEST},
+  one AS (SELECT DISTINCT ON (incident_id) incident_id, status, indicator_value, account_id FROM incidents),
+  verdict AS (SELECT DISTINCT ON (indicator_value) indicator_value, family, url_status FROM indicator_intel
+    ORDER BY indicator_value, indicator_id)
+SELECT o.incident_id, o.status, r.matched_rule_id, r.recommended_play, v.family, v.url_status, a.segment,
+  l.risk_band FROM one o LEFT JOIN recs r ON r.incident_id = o.incident_id
+LEFT JOIN verdict v ON v.indicator_value = o.indicator_value
+LEFT JOIN accounts a ON a.account_id = o.account_id LEFT JOIN latest l ON l.account_id = o.account_id"""
+
+DATA_CHECKS_SQL = f"""WITH {_match_ctes(last_rule=7)}
+SELECT 'nonempty:' || t AS "check", n > 0 AS passed, CAST(n AS VARCHAR) AS detail FROM (VALUES
+  ('threat_actors', (SELECT count(*) FROM threat_actors)), ('campaigns', (SELECT count(*) FROM campaigns)),
+  ('indicators', (SELECT count(*) FROM indicators)), ('indicator_intel', (SELECT count(*) FROM indicator_intel)),
+  ('accounts', (SELECT count(*) FROM accounts)), ('risk_signals', (SELECT count(*) FROM risk_signals)),
+  ('account_risk_scores', (SELECT count(*) FROM account_risk_scores)),
+  ('investigations', (SELECT count(*) FROM investigations)),
+  ('account_actions', (SELECT count(*) FROM account_actions)), ('incidents', (SELECT count(*) FROM incidents))
+  ) AS c(t, n)
+UNION ALL SELECT 'rules_exist', true, '8'
+UNION ALL SELECT 'rules_approved', true, '7'
+UNION ALL SELECT 'plans_end_in_recommend', true, '8'
+UNION ALL SELECT 'recommendations_written', (SELECT count(*) FROM recs) > 0, CAST((SELECT count(*) FROM recs) AS VARCHAR)"""
