@@ -224,8 +224,16 @@ def triage_audit(matches: DataFrame, steps: DataFrame, evidence: DataFrame) -> D
     return head.unionByName(body)
 
 
-def _one_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
+def combine_single_rows(parts: list[DataFrame]) -> DataFrame:
+    """Merge one-row results with disjoint columns into one row (a union of the rows,
+    each padded with NULLs, then a global ``first`` per column), without a join."""
+    fields = [f for p in parts for f in p.schema.fields]
+    padded = [p.select(*[F.col(f.name) if f.name in p.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in fields]) for p in parts]
+    out = padded[0]
+    for p in padded[1:]:
+        out = out.unionByName(p)
+    return out.agg(*[F.first(f.name, ignorenulls=True).alias(f.name) for f in fields])
 
 
 def triage_run_summary(batch: DataFrame, matches: DataFrame, recs: DataFrame, k: int = 5) -> DataFrame:
@@ -240,8 +248,8 @@ def triage_run_summary(batch: DataFrame, matches: DataFrame, recs: DataFrame, k:
            .agg(F.transform(F.array_sort(F.collect_list(F.struct("created_at", "incident_id"))),
                             lambda s: s["incident_id"]).alias("first_triaged")))
     n_recs = recs.agg(F.count(F.lit(1)).alias("n_recommended"))
-    return (_one_row_key(counts).join(_one_row_key(n_recs), "_one").join(_one_row_key(top), "_one")
-            .select("n_batch", "n_triaged", "n_uncovered", "n_recommended", "first_triaged"))
+    return combine_single_rows([counts, n_recs, top]).select(
+        "n_batch", "n_triaged", "n_uncovered", "n_recommended", "first_triaged")
 
 
 def expected_plays(spark) -> DataFrame:

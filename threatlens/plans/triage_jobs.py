@@ -279,7 +279,7 @@ def data_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "approved").alias("n_approved"),
         F.count_if(F.coalesce(F.col("last_action") == "recommend_action", F.lit(False))).alias("n_ending"))
     n_recs = run.recommendations.agg(F.count(F.lit(1)).alias("n_recs"))
-    stacked = rule_checks.withColumn("_one", F.lit(1)).join(n_recs.withColumn("_one", F.lit(1)), "_one")
+    stacked = triage.combine_single_rows([rule_checks, n_recs])
     checks = stacked.select(F.explode(F.array(
         F.struct(F.lit("rules_exist").alias("check"), (F.col("n_rules") > 0).alias("passed"),
                  F.col("n_rules").cast("string").alias("detail")),
