@@ -75,3 +75,31 @@ def model_json_text(text: Column) -> Column:
 def json_field_text(json_text: Column, field: str) -> Column:
     """A top-level field of a JSON object as text (NULL when absent or not a scalar)."""
     return F.try_variant_get(F.try_parse_json(json_text), f"$.{field}", "string")
+
+
+def best_jaccard(found: dict[str, Column], candidates: list[tuple[str, list[str]]]) -> tuple[Column, Column]:
+    """Best candidate by Jaccard similarity of a row's found tokens and each
+    candidate's token set; ties go to the earlier candidate; NULL when no candidate
+    shares a token. ``found`` maps every vocabulary token to a boolean column.
+
+    Returns (candidate name, score). The expression grows linearly with the number of
+    candidates and needs no join or shuffle.
+    """
+    n_found = sum((F.when(c, 1).otherwise(0) for c in found.values()), F.lit(0))
+    scores = []
+    for _, tokens in candidates:
+        distinct = sorted(set(tokens))
+        inter = sum((F.when(found[t], 1).otherwise(0) for t in distinct if t in found), F.lit(0))
+        union = n_found + F.lit(len(distinct)) - inter
+        scores.append(F.when(inter > 0, (inter / union).cast("double")))
+    arr = F.array(*scores)
+    best = F.array_max(arr)
+    names = F.array(*[F.lit(name) for name, _ in candidates])
+    pos = F.array_position(arr, best)
+    return F.when(best.isNotNull(), F.element_at(names, pos.cast("int"))), best
+
+
+def token_flags(text: Column, tokens: list[str], pattern=whole_word_pattern) -> dict[str, Column]:
+    """Per vocabulary token, whether it occurs in ``text`` (NULL text has none)."""
+    safe = F.coalesce(text, F.lit(""))
+    return {tok: safe.rlike(pattern(tok)) for tok in tokens}

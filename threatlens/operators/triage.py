@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.functions.expressions import tokens_present, whole_word_pattern
+from threatlens.functions.expressions import best_jaccard, token_flags, tokens_present, whole_word_pattern
 from threatlens.operators.runbook import NoRulesError, repair_plan
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
@@ -56,13 +56,32 @@ def rule_symptoms(rules: DataFrame) -> DataFrame:
                         .alias("symptoms"))
 
 
+RULE_EXPRESSION_BOUND = 1000
+
+
 def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Best rule per incident by Jaccard similarity of narrative symptoms and rule
     symptoms; ties to the lowest rule id; ``NONE`` with score 0 when nothing overlaps.
-    Only the narrative is read, never the hidden label."""
-    inc = batch.select("incident_id", narrative_symptoms().alias("syms")).dropDuplicates(["incident_id"])
-    rs = rule_symptoms(rules).select("rule_id", F.size("symptoms").alias("b"), F.explode("symptoms").alias("sym"))
-    rs = bounded_broadcast(rs)
+    Only the narrative is read, never the hidden label. ``batch`` holds each incident once.
+
+    A runbook holds a handful of rules: after a bounded count they are applied as
+    column expressions, so matching is a narrow map over the incidents with no
+    shuffle. Beyond the bound the rules are matched with an explode and an equi-join.
+    """
+    listed = rule_symptoms(rules).limit(RULE_EXPRESSION_BOUND + 1).collect()
+    if len(listed) > RULE_EXPRESSION_BOUND:
+        return match_incidents_by_join(batch, rules)
+    candidates = sorted((r["rule_id"], list(r["symptoms"] or [])) for r in listed)
+    rule, score = best_jaccard(token_flags(F.col("narrative"), SYMPTOMS), candidates)
+    return batch.select("incident_id", F.coalesce(rule, F.lit(NO_MATCH)).alias("matched_rule_id"),
+                        F.coalesce(score, F.lit(0.0)).alias("score"))
+
+
+def match_incidents_by_join(batch: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same matching for large rule sets: explode symptoms and equi-join."""
+    inc = batch.select("incident_id", narrative_symptoms().alias("syms"))
+    rs = rule_symptoms(rules).select("rule_id", F.size(F.array_distinct("symptoms")).alias("b"),
+                                     F.explode(F.array_distinct("symptoms")).alias("sym"))
     ex = inc.select("incident_id", F.size("syms").alias("a"), F.explode("syms").alias("sym"))
     overlap = (ex.join(rs, "sym").groupBy("incident_id", "a", "rule_id", "b")
                .agg(F.count(F.lit(1)).alias("inter")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.expressions import model_json_text
 from threatlens.operators import models, runbook
-from threatlens.session import run_folder
+from threatlens.session import ensure_checkpoint_dir, run_folder
 from threatlens.sources.sinks import replace_runbook, save_table, table_dir
 from threatlens.sources.tables import read_table
 from threatlens.vocab import PLAYS, SYMPTOMS, TOOLS
@@ -37,8 +37,11 @@ def build_runbook_tables(investigations: DataFrame, target: str, created_at: Col
     feats = spark.read.parquet(table_dir(target, "incident_features"))
     patterns = runbook.pattern_support(feats)
     candidates = runbook.synthesize_rules(patterns)
-    ranked = candidates.withColumn(
-        "position", F.row_number().over(Window.orderBy("scenario_idx"))).drop("rule_id")
+    # At most one candidate per playbook scenario: number them on one partition and
+    # pin the result, since acceptance reads it several times.
+    ensure_checkpoint_dir(spark)
+    ranked = (candidates.withColumn("position", F.row_number().over(Window.orderBy("scenario_idx")))
+              .drop("rule_id").checkpoint())
     kept, dropped = runbook.accept_rules(ranked)
     rules = runbook.proposed_rules(kept, created_at if created_at is not None else F.current_timestamp())
     replace_runbook(rules, target)
@@ -95,9 +98,12 @@ def review_decisions(spark: SparkSession, rules: DataFrame) -> DataFrame:
 
 
 def approve_all(spark: SparkSession, rules: DataFrame) -> DataFrame:
+    """Every proposed rule approved by the reviewer (the rule table is small and is
+    pinned, because triage reads it several times)."""
     decisions = spark.createDataFrame([(runbook.APPROVE_ALL_PROPOSED, "approved", REVIEWER, REVIEWED_AT)],
                                       "rule_id STRING, status STRING, reviewed_by STRING, reviewed_at TIMESTAMP")
-    return runbook.review_rules(rules, decisions)
+    ensure_checkpoint_dir(spark)
+    return runbook.review_rules(rules, decisions).checkpoint()
 
 
 def reviewed_runbook(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,10 +56,10 @@ def run_triage(incidents: DataFrame, rules: DataFrame, tools: ToolTables, run_id
     """
     spark = incidents.sparkSession
     ensure_checkpoint_dir(spark)
-    approved = triage.require_rules(rules.where(F.col("status") == "approved"))
+    approved = triage.require_rules(rules.where(F.col("status") == "approved")).checkpoint()
     batch = triage.next_incident_batch(incidents, k).checkpoint()
     matches = triage.match_incidents(batch, approved).checkpoint()
-    steps = triage.resolve_steps(matches, batch, approved)
+    steps = triage.resolve_steps(matches, batch, approved).checkpoint()
     evidence = triage.gather_evidence(steps, tools)
     at = recommended_at if recommended_at is not None else F.current_timestamp()
     recs = triage.recommend(steps, evidence, run_id, recommended_by, at)
