@@ -35,22 +35,23 @@ def risk_band(score: Column) -> Column:
     return F.when(score.isNull(), F.lit(None).cast("string")).otherwise(expr)
 
 
-def whole_word_pattern(token: str) -> str:
-    return f"(?i)(?<![{WORD_CHARS}]){re.escape(token)}(?![{WORD_CHARS}])"
+def tokens_present(text: Column, tokens: list[str], phrases: bool = False) -> Column:
+    """Distinct vocabulary tokens found in ``text`` with one regular-expression pass.
 
-
-def phrase_pattern(token: str) -> str:
-    """A vocabulary token written as is or with its underscores as single spaces."""
-    spaced = token.replace("_", " ")
-    return f"(?i)(?:{re.escape(token)}|{re.escape(spaced)})"
-
-
-def tokens_present(text: Column, tokens: list[str], pattern=whole_word_pattern) -> Column:
-    """Array of the tokens found in ``text``, in vocabulary order (no lambdas, so it is
-    code-generated); NULL text gives an empty array."""
-    safe = F.coalesce(text, F.lit(""))
-    hits = [F.when(safe.rlike(pattern(tok)), F.lit(tok)) for tok in tokens]
-    return F.array_compact(F.array(*hits))
+    Tokens are matched case-insensitively: as whole words (ASCII letters, digits and
+    underscore make up a word), or with ``phrases`` as substrings written either as is
+    or with underscores as single spaces. Results are the canonical (lower case,
+    underscored) tokens in order of appearance; NULL text gives an empty array.
+    """
+    alternatives = []
+    for tok in sorted(tokens, key=len, reverse=True):
+        alternatives.append(re.escape(tok))
+        if phrases and "_" in tok:
+            alternatives.append(re.escape(tok.replace("_", " ")))
+    body = "|".join(alternatives)
+    pattern = f"(?i)({body})" if phrases else f"(?i)(?<![{WORD_CHARS}])({body})(?![{WORD_CHARS}])"
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)
+    return F.array_distinct(F.transform(found, lambda m: F.regexp_replace(F.lower(m), " ", "_")))
 
 
 def sorted_distinct(arr: Column) -> Column:
@@ -99,7 +100,6 @@ def best_jaccard(found: dict[str, Column], candidates: list[tuple[str, list[str]
     return F.when(best.isNotNull(), F.element_at(names, pos.cast("int"))), best
 
 
-def token_flags(text: Column, tokens: list[str], pattern=whole_word_pattern) -> dict[str, Column]:
-    """Per vocabulary token, whether it occurs in ``text`` (NULL text has none)."""
-    safe = F.coalesce(text, F.lit(""))
-    return {tok: safe.rlike(pattern(tok)) for tok in tokens}
+def token_flags(found: Column, tokens: list[str]) -> dict[str, Column]:
+    """Per vocabulary token, whether it is in the array ``found``."""
+    return {tok: F.array_contains(found, tok) for tok in tokens}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.functions.expressions import best_jaccard, token_flags, tokens_present, whole_word_pattern
+from threatlens.functions.expressions import best_jaccard, token_flags, tokens_present
 from threatlens.operators.runbook import NoRulesError, repair_plan
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
@@ -43,7 +43,7 @@ def next_incident_batch(incidents: DataFrame, k: int | None = 40) -> DataFrame:
 
 
 def narrative_symptoms(col: str = "narrative") -> Column:
-    return F.array_distinct(tokens_present(F.col(col), SYMPTOMS, whole_word_pattern))
+    return tokens_present(F.col(col), SYMPTOMS)
 
 
 def rule_symptoms(rules: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     if len(listed) > RULE_EXPRESSION_BOUND:
         return match_incidents_by_join(batch, rules)
     candidates = sorted((r["rule_id"], list(r["symptoms"] or [])) for r in listed)
-    rule, score = best_jaccard(token_flags(F.col("narrative"), SYMPTOMS), candidates)
-    return batch.select("incident_id", F.coalesce(rule, F.lit(NO_MATCH)).alias("matched_rule_id"),
+    found = batch.select("incident_id", narrative_symptoms().alias("__syms"))
+    rule, score = best_jaccard(token_flags(F.col("__syms"), SYMPTOMS), candidates)
+    return found.select("incident_id", F.coalesce(rule, F.lit(NO_MATCH)).alias("matched_rule_id"),
                         F.coalesce(score, F.lit(0.0)).alias("score"))
 
 
