@@ -28,7 +28,7 @@ def approx_blast_radius(incidents: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
 def approx_signal_quantiles(signals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per signal type: exact count and approximate median, 90th and 99th percentiles
     of the distinct signals' values (each an input value)."""
-    distinct = signals.where(F.col("signal_value").isNotNull()).dropDuplicates(["signal_id"])
+    distinct = signals.where(F.col("signal_value").isNotNull()).select("signal_id", "signal_type", "signal_value").distinct()
     q = F.percentile_approx("signal_value", [0.5, 0.9, 0.99], accuracy)
     return (distinct.groupBy("signal_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("signal_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

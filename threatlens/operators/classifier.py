@@ -61,7 +61,7 @@ def train_scenario_model(train: DataFrame, label_col: str = "scenario_label") ->
 def split_by_time(incidents: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Distinct incidents created before ``cutoff`` (training, with label) and on or
     after it (test, without label)."""
-    distinct = incidents.dropDuplicates(["incident_id"])
+    distinct = incidents.select("incident_id", "created_at", "narrative", "indicator_type", "scenario_label").distinct()
     at = F.lit(cutoff).cast("timestamp")
     train = distinct.where(F.col("created_at") < at).select("incident_id", "narrative", "indicator_type",
                                                            "scenario_label")
@@ -70,7 +70,7 @@ def split_by_time(incidents: DataFrame, cutoff: str) -> tuple[DataFrame, DataFra
 
 
 def accuracy(predictions: DataFrame, incidents: DataFrame) -> float:
-    labels = incidents.select("incident_id", "scenario_label").dropDuplicates(["incident_id"])
+    labels = incidents.select("incident_id", "scenario_label").distinct()
     row = (predictions.join(labels, "incident_id")
            .agg(F.avg((F.col("predicted_label") == F.col("scenario_label")).cast("double")).alias("acc")).first())
     return float(row["acc"] or 0.0)

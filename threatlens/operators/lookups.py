@@ -102,7 +102,7 @@ def blast_radius(keys: DataFrame, incidents: DataFrame, accounts: DataFrame, sco
     grouped = (carried.groupBy(F.col("indicator_value").alias("key"), "account_id")
                .agg(F.count(F.lit(1)).alias("hits"), F.max("created_at").alias("last_seen")))
     band = latest_risk(scores).select("account_id", "risk_band")
-    seg = accounts.select("account_id", "segment").dropDuplicates(["account_id"])
+    seg = accounts.select("account_id", "segment")
     return (grouped.join(seg, "account_id", "left").join(band, "account_id", "left")
             .select("key", "account_id", "segment", "risk_band", "hits", "last_seen"))
 
@@ -139,7 +139,7 @@ def incidents_in_feed(incidents: DataFrame, intel: DataFrame) -> DataFrame:
 def lookup_incidents(keys: DataFrame, incidents: DataFrame) -> DataFrame:
     """One row per key: found with the incident's fields (never its hidden label), or not found."""
     fields = ["created_at", "narrative", "indicator_value", "indicator_type", "account_id", "status"]
-    one = incidents.select("incident_id", *fields).dropDuplicates(["incident_id"])
+    one = incidents.select("incident_id", *fields).distinct()
     return (keys.join(one, keys.key == one.incident_id, "left")
             .select(F.col("key").alias("incident_id"), F.col("incident_id").isNotNull().alias("found"),
                     *fields))
@@ -148,8 +148,8 @@ def lookup_incidents(keys: DataFrame, incidents: DataFrame) -> DataFrame:
 def account_signals(keys: DataFrame, signals: DataFrame) -> DataFrame:
     """Signals of the keyed accounts, repeated deliveries once, newest first."""
     return (signals.join(keys, signals.account_id == keys.key, "left_semi")
-            .dropDuplicates(["signal_id"])
             .select("account_id", "signal_id", "signal_type", "signal_value", "weight", "observed_at")
+            .distinct()
             .orderBy("account_id", F.col("observed_at").desc(), "signal_id"))
 
 

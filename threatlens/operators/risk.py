@@ -74,7 +74,7 @@ def risk_trend_by_month(scores: DataFrame) -> DataFrame:
     """Per calendar month: distinct scores, mean stored score, distinct accounts."""
     distinct = (scores.where(F.col("score_date").isNotNull())
                 .select("score_id", "account_id", "score_date", "risk_score")
-                .dropDuplicates(["score_id"]))
+                .distinct())
     return (distinct.groupBy(F.trunc("score_date", "month").alias("score_month"))
             .agg(F.count(F.lit(1)).alias("n_scores"),
                  F.avg("risk_score").cast("double").alias("avg_score"),
@@ -91,7 +91,7 @@ def risk_band_changes(scores: DataFrame) -> DataFrame:
     """
     rows = (scores.where(F.col("risk_band").isNotNull())
             .select("account_id", "score_id", "score_date", "risk_band")
-            .dropDuplicates(["score_id"]))
+            .distinct())
     day_last = (rows.groupBy("account_id", "score_date")
                 .agg(F.max_by("risk_band", "score_id").alias("day_last_band")))
     prev_day = (day_last
@@ -111,7 +111,7 @@ def risk_band_changes(scores: DataFrame) -> DataFrame:
 def account_signal_summary(signals: DataFrame) -> DataFrame:
     """Per account: distinct signals, weighted sum, dominant type (largest weighted sum,
     ties to the alphabetically first; NULL when no value is known) and latest time."""
-    distinct = signals.dropDuplicates(["signal_id"])
+    distinct = signals.select("signal_id", "account_id", "signal_type", "signal_value", "weight", "observed_at").distinct()
     per_type = (distinct.groupBy("account_id", "signal_type")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.col("signal_value") * F.col("weight")).alias("ws"),
@@ -129,7 +129,6 @@ def account_profile(accounts: DataFrame, scores: DataFrame, privileged: bool = T
     latest = latest_risk(scores).select("account_id", mask_score_col("risk_score", privileged).alias("risk_score"),
                                         "risk_band", "score_date")
     return (accounts.select("account_id", "segment", "plan_tier", "region", "status")
-            .dropDuplicates(["account_id"])
             .join(latest, "account_id", "left")
             .select("account_id", "segment", "plan_tier", "region", "status",
                     "risk_score", "risk_band", "score_date"))

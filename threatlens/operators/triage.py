@@ -35,8 +35,7 @@ def bounded_broadcast(df: DataFrame, bound: int = BROADCAST_ROW_BOUND) -> DataFr
 def next_incident_batch(incidents: DataFrame, k: int | None = 40) -> DataFrame:
     """Oldest ``k`` new incidents by (created_at, incident_id), each id once, without the
     hidden label; ``k=None`` takes all."""
-    batch = (incidents.where(F.col("status") == "new").select(*INCIDENT_FIELDS)
-             .dropDuplicates(["incident_id"]))
+    batch = incidents.where(F.col("status") == "new").select(*INCIDENT_FIELDS).distinct()
     if k is None:
         return batch
     return batch.orderBy("created_at", "incident_id").limit(k)
@@ -120,7 +119,7 @@ def resolve_steps(matches: DataFrame, batch: DataFrame, rules: DataFrame) -> Dat
     fields = batch.select("incident_id", F.create_map(
         F.lit("indicator_value"), F.col("indicator_value"), F.lit("account_id"), F.col("account_id"),
         F.lit("indicator_type"), F.col("indicator_type"), F.lit("incident_id"), F.col("incident_id"))
-        .alias("incident")).dropDuplicates(["incident_id"])
+        .alias("incident"))
     matched = matches.where(F.col("matched_rule_id") != NO_MATCH).select("incident_id", "matched_rule_id")
     return (matched.join(fields, "incident_id")
             .join(steps, F.col("matched_rule_id") == steps.rule_id)
@@ -260,7 +259,7 @@ def triage_run_summary(batch: DataFrame, matches: DataFrame, recs: DataFrame, k:
     """Batch size, triaged and uncovered counts, recommendations written, and the first
     ``k`` triaged incidents by (created_at, incident_id). Every part is a global
     aggregate or a top-k, so only single rows and ``k`` ids meet at the end."""
-    m = matches.join(batch.select("incident_id", "created_at").dropDuplicates(["incident_id"]), "incident_id")
+    m = matches.join(batch.select("incident_id", "created_at"), "incident_id")
     triaged = F.col("matched_rule_id") != NO_MATCH
     counts = m.agg(F.count(F.lit(1)).alias("n_batch"), F.count_if(triaged).alias("n_triaged"),
                    F.count_if(~triaged).alias("n_uncovered"))
@@ -279,7 +278,7 @@ def expected_plays(spark) -> DataFrame:
 def scored_recommendations(recs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Recommendations with the incident's hidden label and whether the play is the
     label's expected play (evaluation only)."""
-    labels = incidents.select("incident_id", "scenario_label").dropDuplicates(["incident_id"])
+    labels = incidents.select("incident_id", "scenario_label").distinct()
     exp = F.broadcast(expected_plays(recs.sparkSession))
     return (recs.join(labels, "incident_id", "inner").join(exp, "scenario_label", "left")
             .withColumn("correct", F.coalesce(F.col("recommended_play") == F.col("expected_play"), F.lit(False))))

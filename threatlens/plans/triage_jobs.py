@@ -222,7 +222,7 @@ def incident_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = context(spark, tables_dir)
     t = ctx.tables
     recs = triage.latest_recommendation(_run(ctx).recommendations)
-    incs = t.incidents.select("incident_id", "status", "indicator_value", "account_id").dropDuplicates(["incident_id"])
+    incs = t.incidents.select("incident_id", "status", "indicator_value", "account_id").distinct()
     verdict = lookups.indicator_verdict(lookups.as_keys(t.incidents, "indicator_value"), t.indicator_intel)
     profile = risk.account_profile(t.accounts, t.account_risk_scores, privileged=False)
     return (incs.join(recs.select("incident_id", "matched_rule_id", "recommended_play"), "incident_id", "left")
