@@ -230,3 +230,24 @@ def test_runbook_build_replaces_rules(spark, small_dir, tmp_path):
     second = runbook_jobs.build_runbook_tables(inv, str(tmp_path))["runbook_rules"]
     assert second.count() == first
     assert all(json.loads(r["action_plan"])[-1]["action"] == "recommend_action" for r in second.collect())
+
+
+def test_model_matching_keeps_only_approved_rule_ids(spark, ctx):
+    def scripted_model(prompts):
+        """A stand-in model with made-up replies, chosen by a word in the narrative."""
+        out = []
+        for p in prompts:
+            narrative = p.rsplit("Narrative:\n", 1)[-1]
+            if "takeover" in narrative:
+                out.append('```json\n{"rule_id": "RB-001"}\n```')
+            elif "bogus" in narrative:
+                out.append('{"rule_id": "RB-999"}')
+            else:
+                out.append("I am not sure.")
+        return out
+
+    inc = incidents(spark, [("INC-1", "account takeover suspected"), ("INC-2", "bogus"), ("INC-3", "quiet"),
+                            ("INC-4", None)])
+    out = {r["incident_id"]: r["matched_rule_id"] for r in
+           triage.match_incidents_with_model(inc, ctx.rules, scripted_model).collect()}
+    assert out == {"INC-1": "RB-001", "INC-2": "NONE", "INC-3": "NONE", "INC-4": "NONE"}

@@ -320,3 +320,29 @@ def require_rules(rules: DataFrame) -> DataFrame:
     if rules.limit(1).count() == 0:
         raise NoRulesError("no approved rule; approve rules before triage")
     return rules
+
+
+MATCH_PROMPT = ("Pick the runbook rule that best fits the incident narrative, or NONE. Answer with a JSON "
+                "object {\"rule_id\": ...}.\nRules:\n")
+
+
+def match_incidents_with_model(batch: DataFrame, rules: DataFrame, model) -> DataFrame:
+    """Matching by a model reading the narrative only: one call per incident with the
+    approved rules listed in the prompt. The reply's ``rule_id`` is kept when it names
+    an approved rule; unparsable, unknown or missing answers become ``NONE``."""
+    from threatlens.functions.expressions import json_field_text, model_json_text
+    from threatlens.operators.models import model_column
+
+    listed = (rule_symptoms(rules).limit(RULE_EXPRESSION_BOUND + 1)
+              .select("rule_id", F.array_join("symptoms", ", ").alias("s")).collect())
+    if len(listed) > RULE_EXPRESSION_BOUND:
+        raise ValueError(f"more than {RULE_EXPRESSION_BOUND} rules do not fit in a prompt")
+    catalogue = "".join(f"- {r['rule_id']}: {r['s']}\n" for r in sorted(listed))
+    prompt = F.concat(F.lit(MATCH_PROMPT + catalogue + "Narrative:\n"), F.coalesce(F.col("narrative"), F.lit("")))
+    replies = model_column(batch.select("incident_id", "narrative"), prompt, model, keep=["incident_id"])
+    known = F.array(*[F.lit(r["rule_id"]) for r in listed]) if listed else F.array().cast("array<string>")
+    answer = json_field_text(model_json_text(F.col("response")), "rule_id")
+    return replies.select("incident_id",
+                          F.when(F.array_contains(known, answer), answer).otherwise(F.lit(NO_MATCH))
+                          .alias("matched_rule_id"),
+                          F.when(F.array_contains(known, answer), F.lit(1.0)).otherwise(F.lit(0.0)).alias("score"))
