@@ -5,6 +5,7 @@ distributed; the model is saved for reuse."""
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -59,10 +60,10 @@ def train_scenario_model(train: DataFrame, label_col: str = "scenario_label") ->
 
 
 def split_by_time(incidents: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct incidents created before ``cutoff`` (training, with label) and on or
-    after it (test, without label)."""
+    """Distinct incidents created before ``cutoff`` (a UTC time, training, with label)
+    and on or after it (test, without label)."""
     distinct = incidents.select("incident_id", "created_at", "narrative", "indicator_type", "scenario_label").distinct()
-    at = F.lit(cutoff).cast("timestamp")
+    at = F.lit(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc))
     train = distinct.where(F.col("created_at") < at).select("incident_id", "narrative", "indicator_type",
                                                            "scenario_label")
     test = distinct.where(F.col("created_at") >= at).select("incident_id", "narrative", "indicator_type")
