@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.expressions import best_jaccard, token_flags, tokens_present
 from threatlens.operators.runbook import NoRulesError, repair_plan
 from threatlens.operators.tools import ToolTables, call_tool
+from threatlens.session import ensure_checkpoint_dir
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
 
 NO_MATCH = "NONE"
@@ -161,7 +162,9 @@ def tool_evidence(planned: DataFrame, t: ToolTables) -> DataFrame:
 def gather_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
     """Per (incident, planned tool): its argument, row count (0 when nothing was found
     or the argument is NULL) and rows as JSON (``[]`` when empty)."""
-    planned = planned_tools(steps)
+    # Read once per tool and once more to attach results: pin it.
+    ensure_checkpoint_dir(steps.sparkSession)
+    planned = planned_tools(steps).checkpoint()
     ev = tool_evidence(planned, t)
     return (planned.join(ev, ["tool", "arg"], "left")
             .select("incident_id", "tool", "step", "arg",
