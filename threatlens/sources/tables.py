@@ -84,7 +84,7 @@ def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -
             .csv(path))
 
 
-def read_feed_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_feed_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """JSON lines with an explicit schema; blank lines are skipped by the reader, fields
     absent from a line are NULL."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
