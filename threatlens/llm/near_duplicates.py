@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     kept if not. doc_id has to be an integer.
     """
     all_sketches = written(sketches(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words, bands * rows), "sketches")
-    classes = (all_sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")))
+    # a table of its own, so that Spark can split a class of many copies in the joins with it
+    classes = written(all_sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")), "set-owners")
     owners = classes.select(F.col("set_id").alias("_set"), "node").where("node is not null")
     nodes = written(all_sketches.join(owners, (F.col("set_id") == F.col("_set")) & (F.col("doc_id") == F.col("node")))
                     .select("node", "set_id", "signature", "n_shingles"), "classes")
