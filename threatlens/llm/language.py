@@ -165,7 +165,7 @@ def train_on_sample(labelled: DataFrame, per_language: int = 300, characters: in
     chosen = (rows.select("doc_id", "lang", mix.alias("_mix")).withColumn("_rank", rank)
               .where(F.col("_rank") <= per_language).select("doc_id").distinct())
     start = F.pmod(mix, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    sample = (rows.join(chosen, "doc_id", "left_semi")
+    sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi")  # `per_language` ids for each language
               .select("doc_id", "lang", F.substring(F.col("text"), start, F.lit(characters)).alias("text")))
     found = sorted((row.doc_id is None, row.doc_id or 0, row.lang, row.text) for row in sample.collect())
     return fit_language_model([(language, text) for *_, language, text in found])
