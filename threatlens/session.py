@@ -84,8 +84,7 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder; returns it."""
-    shared = checkpoint_dir(spark)
-    if shared:
-        return shared
     root = workspace(spark)
-    return checkpoint_dir(spark) or root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) or f"{root.rstrip('/')}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()

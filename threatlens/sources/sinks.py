@@ -78,7 +78,8 @@ def export_table(df: DataFrame, path: str, fmt: str, columns: list[str]) -> str:
     out = df.select(*columns)
     if fmt == "csv":
         (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False)
-         .option("nullValue", None).option("emptyValue", '""').csv(path))
+         .option("nullValue", None).option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     else:

@@ -71,8 +71,10 @@ class Tables:
         return self._cache[name]
 
 
-def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Headered CSV with an explicit schema. Bad cells become NULL (permissive mode);
+def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str,
+                   multi_line: bool = False) -> DataFrame:
+    """Headered CSV with an explicit schema. With ``multi_line``, values may hold line breaks,
+    and each file is read by one task. Bad cells become NULL (permissive mode);
     quotes inside values are doubled, as written by :func:`threatlens.sources.sinks.export_table`."""
     if isinstance(schema, str):
         schema = declared_schema(schema)
@@ -80,7 +82,8 @@ def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
+            .option("nullValue", "\u0001")  # so that only a missing value reads as NULL, not an empty text
             .csv(path))
 
 
