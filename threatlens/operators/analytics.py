@@ -24,7 +24,7 @@ def threat_summary(campaigns: DataFrame, actors: DataFrame) -> DataFrame:
 
 def account_label(col: str = "account_id"):
     """Masked account label: ``Customer-`` and the id from its fifth character on."""
-    return F.concat(F.lit("Customer-"), F.substring(F.col(col), 5, 1 << 30))
+    return F.concat(F.lit("Customer-"), F.substr(F.col(col), F.lit(5)))
 
 
 def account_action_explanations(actions: DataFrame, scores: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def shared_infrastructure_campaigns(indicators: DataFrame) -> DataFrame:
             .where(F.size("camps") >= 2)
             .groupBy("camps").agg(F.count(F.lit(1)).alias("w")))
     pos = sets.select("camps", "w", F.posexplode("camps").alias("i", "a"))
-    pairs = pos.select("w", "a", F.explode(F.slice(F.col("camps"), F.col("i") + 2, 1 << 20)).alias("b"))
+    pairs = pos.select("w", "a", F.explode(F.slice(F.col("camps"), F.col("i") + 2, F.size("camps"))).alias("b"))
     return pairs.groupBy(F.col("a").alias("campaign_a"), F.col("b").alias("campaign_b")).agg(
         F.sum("w").cast("long").alias("shared"))
 

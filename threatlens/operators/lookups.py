@@ -26,8 +26,10 @@ def as_keys(df: DataFrame, col: str) -> DataFrame:
 
 def get_account_risk(keys: DataFrame, accounts: DataFrame, scores: DataFrame, privileged: bool = False) -> DataFrame:
     """Current risk, name and segment per key; a key without a score or account gives no row."""
-    scoped = scores.join(keys, scores.account_id == keys.key, "left_semi")
-    latest = latest_risk(scoped)
+    order = F.struct(F.col("score_date").isNotNull(), "score_date", "score_id")
+    latest = (scores.groupBy("account_id")  # before the keys, so that a hot account is reduced where it lies
+              .agg(F.max_by(F.struct("risk_score", "risk_band", "top_signal"), order).alias("now"))
+              .join(keys, F.col("account_id") == keys.key, "left_semi").select("account_id", "now.*"))
     acc = accounts.select("account_id", mask_pii_col("customer_name", privileged).alias("customer_name"), "segment")
     return (latest.join(acc, "account_id", "inner")
             .select("account_id", "customer_name", "segment",
@@ -98,9 +100,9 @@ def blast_radius(keys: DataFrame, incidents: DataFrame, accounts: DataFrame, sco
     """Per (key, account): incident rows carrying the key (copies counted) and the latest
     time, with segment and current band. Grouping aggregates map-side, so a hot
     indicator is reduced per partition before the shuffle."""
-    carried = incidents.join(keys, incidents.indicator_value == keys.key, "left_semi")
-    grouped = (carried.groupBy(F.col("indicator_value").alias("key"), "account_id")
-               .agg(F.count(F.lit(1)).alias("hits"), F.max("created_at").alias("last_seen")))
+    grouped = (incidents.groupBy(F.col("indicator_value").alias("key"), "account_id")
+               .agg(F.count(F.lit(1)).alias("hits"), F.max("created_at").alias("last_seen"))
+               .join(keys, "key", "left_semi"))
     band = latest_risk(scores).select("account_id", "risk_band")
     seg = accounts.select("account_id", "segment")
     return (grouped.join(seg, "account_id", "left").join(band, "account_id", "left")
@@ -147,9 +149,8 @@ def lookup_incidents(keys: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def account_signals(keys: DataFrame, signals: DataFrame) -> DataFrame:
     """Signals of the keyed accounts, repeated deliveries once, newest first."""
-    return (signals.join(keys, signals.account_id == keys.key, "left_semi")
-            .select("account_id", "signal_id", "signal_type", "signal_value", "weight", "observed_at")
-            .distinct()
+    return (signals.select("account_id", "signal_id", "signal_type", "signal_value", "weight", "observed_at")
+            .distinct().join(keys, F.col("account_id") == keys.key, "left_semi")
             .orderBy("account_id", F.col("observed_at").desc(), "signal_id"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.expressions import risk_band
 from threatlens.functions.masks import mask_pii_col, mask_score_col
+from threatlens.vocab import RISK_BANDS
 
 LATEST_COLUMNS = ["account_id", "score_id", "score_date", "risk_score", "risk_band",
                   "model_version", "top_signal"]
@@ -42,11 +43,14 @@ def current_risk(accounts: DataFrame, scores: DataFrame, privileged: bool, how:
 
 
 def top_risk_accounts(accounts: DataFrame, scores: DataFrame, k: int = 10, privileged: bool = True) -> DataFrame:
-    """The ``k`` accounts with the highest current score (ties by account id). Masks
-    apply before ordering, so an unprivileged caller sees no ranking by score."""
+    """The ``k`` accounts with the highest current score (ties by account id). An
+    unprivileged caller may not see scores, nor learn them from the order: for that caller
+    the accounts rank by risk band, which is open to all."""
     cur = current_risk(accounts, scores, privileged)
-    return (cur.where(F.col("risk_score").isNotNull())
-            .orderBy(F.col("risk_score").desc(), F.col("account_id").asc())
+    bands = F.array(*(F.lit(band) for band, _ in RISK_BANDS))
+    rank = F.col("risk_score") if privileged else F.array_position(bands, F.col("risk_band"))
+    return (cur.where(rank.isNotNull())
+            .orderBy(rank.desc(), F.col("account_id").asc())
             .limit(k)
             .select("account_id", "customer_name", "segment", "risk_score", "risk_band", "top_signal"))
 

@@ -1,9 +1,7 @@
 """Triage: match incidents to approved rules, resolve plans, gather evidence, recommend.
 
 The number of Spark jobs is constant in the number of incidents: every step is a
-join or aggregation over the whole batch. Rules and their plan steps are tiny (one
-per playbook scenario); they are broadcast only after their row count is checked
-against a bound, and joined normally beyond it.
+join or aggregation over the whole batch, for any number of rules.
 
 Evidence for a tool is computed once per distinct key, serialized once per key, and
 then attached to every incident that planned that tool for that key.
@@ -14,25 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.functions.expressions import best_jaccard, token_flags, tokens_present
+from threatlens.functions.expressions import tokens_present
 from threatlens.operators.runbook import NoRulesError, repair_plan
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.session import ensure_checkpoint_dir
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
 
 NO_MATCH = "NONE"
-BROADCAST_ROW_BOUND = 100_000
 INCIDENT_FIELDS = ["incident_id", "created_at", "narrative", "indicator_value", "indicator_type", "account_id",
                    "status"]
 
 
-def bounded_broadcast(df: DataFrame, bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``bound`` rows (checked with a bounded
-    count); otherwise return it unchanged so the join shuffles."""
-    n = df.limit(bound + 1).count()
-    return F.broadcast(df) if n <= bound else df
-
-
 def next_incident_batch(incidents: DataFrame, k: int | None = 40) -> DataFrame:
     """Oldest ``k`` new incidents by (created_at, incident_id), each id once, without the
     hidden label; ``k=None`` takes all."""
@@ -56,44 +46,26 @@ def rule_symptoms(rules: DataFrame) -> DataFrame:
                         .alias("symptoms"))
 
 
-RULE_EXPRESSION_BOUND = 1000
-
-
 def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Best rule per incident by Jaccard similarity of narrative symptoms and rule
     symptoms; ties to the lowest rule id; ``NONE`` with score 0 when nothing overlaps.
     Only the narrative is read, never the hidden label. ``batch`` holds each incident once.
 
-    A runbook holds a handful of rules: after a bounded count they are applied as
-    column expressions, so matching is a narrow map over the incidents with no
-    shuffle. Beyond the bound the rules are matched with an explode and an equi-join.
+    Incidents with the same symptoms get the same rule, and a closed vocabulary has few
+    sets of symptoms, so the rules are matched to the distinct sets.
     """
-    listed = rule_symptoms(rules).limit(RULE_EXPRESSION_BOUND + 1).collect()
-    if len(listed) > RULE_EXPRESSION_BOUND:
-        return match_incidents_by_join(batch, rules)
-    candidates = sorted((r["rule_id"], list(r["symptoms"] or [])) for r in listed)
-    found = batch.select("incident_id", narrative_symptoms().alias("__syms"))
-    rule, score = best_jaccard(token_flags(F.col("__syms"), SYMPTOMS), candidates)
-    return found.select("incident_id", F.coalesce(rule, F.lit(NO_MATCH)).alias("matched_rule_id"),
-                        F.coalesce(score, F.lit(0.0)).alias("score"))
-
-
-def match_incidents_by_join(batch: DataFrame, rules: DataFrame) -> DataFrame:
-    """The same matching for large rule sets: explode symptoms and equi-join."""
-    inc = batch.select("incident_id", narrative_symptoms().alias("syms"))
-    rs = rule_symptoms(rules).select("rule_id", F.size(F.array_distinct("symptoms")).alias("b"),
-                                     F.explode(F.array_distinct("symptoms")).alias("sym"))
-    ex = inc.select("incident_id", F.size("syms").alias("a"), F.explode("syms").alias("sym"))
-    overlap = (ex.join(rs, "sym").groupBy("incident_id", "a", "rule_id", "b")
-               .agg(F.count(F.lit(1)).alias("inter")))
-    score = (F.col("inter") / (F.col("a") + F.col("b") - F.col("inter"))).cast("double")
-    best = (overlap.groupBy("incident_id")
-            .agg(F.min_by(F.struct("rule_id", score.alias("score")),
-                          F.struct((-score).alias("neg"), F.col("rule_id"))).alias("best")))
-    return (inc.join(best, "incident_id", "left")
-            .select("incident_id",
-                    F.coalesce(F.col("best.rule_id"), F.lit(NO_MATCH)).alias("matched_rule_id"),
-                    F.coalesce(F.col("best.score"), F.lit(0.0)).alias("score")))
+    incidents = batch.select("incident_id", narrative_symptoms().alias("symptoms"))
+    sets = incidents.select("symptoms").distinct()
+    wanted = rule_symptoms(rules).select("rule_id", F.array_distinct("symptoms").alias("wanted"))
+    shared = (sets.withColumn("symptom", F.explode("symptoms"))
+              .join(wanted.withColumn("symptom", F.explode("wanted")), "symptom")
+              .groupBy("symptoms", "rule_id", F.size("wanted").alias("n_wanted")).agg(F.count("*").alias("n_shared")))
+    score = F.col("n_shared") / (F.size("symptoms") + F.col("n_wanted") - F.col("n_shared"))
+    best = (shared.withColumn("score", score.cast("double")).groupBy("symptoms")
+            .agg(F.min_by(F.struct("rule_id", "score"), F.struct(-F.col("score"), "rule_id")).alias("best")))
+    return (incidents.join(best, "symptoms", "left")
+            .select("incident_id", F.coalesce("best.rule_id", F.lit(NO_MATCH)).alias("matched_rule_id"),
+                    F.coalesce("best.score", F.lit(0.0)).alias("score")))
 
 
 def rule_steps(rules: DataFrame) -> DataFrame:
@@ -101,22 +73,23 @@ def rule_steps(rules: DataFrame) -> DataFrame:
     unknown actions, so steps are numbered from 0 over the known ones, in plan order."""
     plan = repair_plan(F.col("action_plan"))
     exploded = rules.select("rule_id", F.posexplode(plan).alias("step", "s"))
+    args = F.transform_values("s.args", lambda k, v: F.try_variant_get(v, "$", "string"))
     return exploded.select("rule_id", F.col("step").cast("int").alias("step"), F.col("s.action").alias("action"),
-                           F.col("s.args").alias("args"), F.col("s.when").alias("when"))
+                           args.alias("args"), F.col("s.when").alias("when"))
 
 
 def resolve_args(args: Column, incident: Column) -> Column:
     """``$incident.x`` reads field x of the incident map, other ``$`` references are
     NULL, literals pass through."""
     return F.transform_values(args, lambda k, v: F.when(v.startswith("$incident."),
-                                                        F.try_element_at(incident, F.substring(v, 11, 1 << 20)))
+                                                        F.try_element_at(incident, F.substr(v, F.lit(11))))
                               .when(v.startswith("$"), F.lit(None).cast("string"))
                               .otherwise(v))
 
 
 def resolve_steps(matches: DataFrame, batch: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (matched incident, plan step) with arguments resolved."""
-    steps = bounded_broadcast(rule_steps(rules))
+    steps = rule_steps(rules)
     fields = batch.select("incident_id", F.create_map(
         F.lit("indicator_value"), F.col("indicator_value"), F.lit("account_id"), F.col("account_id"),
         F.lit("indicator_type"), F.col("indicator_type"), F.lit("incident_id"), F.col("incident_id"))
@@ -336,16 +309,12 @@ def match_incidents_with_model(batch: DataFrame, rules: DataFrame, model) -> Dat
     from threatlens.functions.expressions import json_field_text, model_json_text
     from threatlens.operators.models import model_column
 
-    listed = (rule_symptoms(rules).limit(RULE_EXPRESSION_BOUND + 1)
-              .select("rule_id", F.array_join("symptoms", ", ").alias("s")).collect())
-    if len(listed) > RULE_EXPRESSION_BOUND:
-        raise ValueError(f"more than {RULE_EXPRESSION_BOUND} rules do not fit in a prompt")
-    catalogue = "".join(f"- {r['rule_id']}: {r['s']}\n" for r in sorted(listed))
-    prompt = F.concat(F.lit(MATCH_PROMPT + catalogue + "Narrative:\n"), F.coalesce(F.col("narrative"), F.lit("")))
+    listed = rule_symptoms(rules).select("rule_id", F.concat(F.lit("- "), "rule_id", F.lit(": "), F.array_join("symptoms", ", ")).alias("line"))
+    catalogue = listed.agg(F.array_join(F.array_sort(F.collect_list("line")), "\n")).first()[0]
+    prompt = F.concat(F.lit(f"{MATCH_PROMPT}{catalogue}\nNarrative:\n"), F.coalesce(F.col("narrative"), F.lit("")))
     replies = model_column(batch.select("incident_id", "narrative"), prompt, model, keep=["incident_id"])
-    known = F.array(*[F.lit(r["rule_id"]) for r in listed]) if listed else F.array().cast("array<string>")
-    answer = json_field_text(model_json_text(F.col("response")), "rule_id")
-    return replies.select("incident_id",
-                          F.when(F.array_contains(known, answer), answer).otherwise(F.lit(NO_MATCH))
-                          .alias("matched_rule_id"),
-                          F.when(F.array_contains(known, answer), F.lit(1.0)).otherwise(F.lit(0.0)).alias("score"))
+    answers = replies.select("incident_id", json_field_text(model_json_text(F.col("response")), "rule_id").alias("rule_id"))
+    known = rules.select("rule_id", F.col("rule_id").alias("known")).distinct()
+    return (answers.join(known, "rule_id", "left")
+            .select("incident_id", F.coalesce("known", F.lit(NO_MATCH)).alias("matched_rule_id"),
+                    F.when(F.col("known").isNotNull(), 1.0).otherwise(0.0).alias("score")))

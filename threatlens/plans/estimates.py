@@ -34,10 +34,14 @@ WHERE indicator_value IS NOT NULL GROUP BY indicator_value ORDER BY count(*) DES
 
 
 def scenario_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on incidents before the cutoff, save the model, predict the later ones."""
+    """Train on incidents before the cutoff, save the model, predict the later ones; the
+    accuracy on these is saved next to the model."""
     incidents = read_table(spark, tables_dir, "incidents")
     train, test = classifier.split_by_time(incidents, CLASSIFIER_CUTOFF)
     model = classifier.train_scenario_model(train)
     path = f"{run_folder(spark, 'scenario_model')}/model"
     model.save(path)
-    return classifier.ScenarioModel.load(path).predict(test)
+    predicted = classifier.ScenarioModel.load(path).predict(test)
+    accuracy = classifier.accuracy(predicted, incidents)
+    spark.createDataFrame([(CLASSIFIER_CUTOFF, accuracy)], "cutoff STRING, accuracy DOUBLE").write.json(f"{path}/accuracy")
+    return predicted

@@ -112,10 +112,8 @@ EXPORT_COLUMNS = list(feed.NORMALIZED_COLUMNS)
 # Spark's CSV reader reads an empty field and a quoted empty string alike as NULL, so
 # an empty text value (an empty tag list) comes back as NULL.
 EXPORT_FEED_INDICATORS_SQL = f"""WITH {FEED_ROWS_CTE}
-SELECT nullif(indicator_type, '') AS indicator_type, nullif(indicator, '') AS indicator,
-  nullif(mapped_type, '') AS mapped_type, nullif(family, '') AS family, CAST(added_date AS VARCHAR) AS added_date,
-  nullif(url_status, '') AS url_status, nullif(array_to_string(tags, '|'), '') AS tags,
-  nullif(file_type, '') AS file_type, nullif(linked_url, '') AS linked_url, nullif(source_ref, '') AS source_ref
+SELECT indicator_type, indicator, mapped_type, family, CAST(added_date AS VARCHAR) AS added_date, url_status,
+  array_to_string(tags, '|') AS tags, file_type, linked_url, source_ref
 FROM flat"""
 
 
@@ -198,4 +196,4 @@ def export_feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_table(rows, f"{target}/csv", "csv", EXPORT_COLUMNS)
     export_table(rows, f"{target}/jsonl", "json", EXPORT_COLUMNS)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    return load_typed_csv(spark, f"{target}/csv", text_schema)
+    return load_typed_csv(spark, f"{target}/csv", text_schema, multi_line=True)

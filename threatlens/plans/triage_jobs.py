@@ -102,10 +102,10 @@ def _run(ctx: Context, run_id: str = "run-1", at: dt.datetime = RUN_AT, incident
                       RUNNER, F.lit(at).cast("timestamp"), k=None, target=ctx.target if write else None)
 
 
-def _playbook_context(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame, ToolTables]:
+def playbook_context(spark: SparkSession, tables_dir: str) -> Context:
+    """The same with the playbook's own rules, which no investigation can change."""
     t = Tables(spark, tables_dir)
-    ctx = context(spark, tables_dir)
-    return t, ctx.rules, ctx.tools
+    return Context(spark, t, run_folder(spark, "triage"), runbook.playbook_rules(spark), tool_tables(t))
 
 
 # ---------------------------------------------------------------- query functions
@@ -117,13 +117,15 @@ def next_incident_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best approved rule for every new incident, or NONE."""
-    t, rules, _ = _playbook_context(spark, tables_dir)
+    ctx = playbook_context(spark, tables_dir)
+    t, rules = ctx.tables, ctx.rules
     return triage.match_incidents(triage.next_incident_batch(t.incidents, None), rules)
 
 
 def resolve_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each matched incident's plan steps with arguments resolved."""
-    t, rules, _ = _playbook_context(spark, tables_dir)
+    ctx = playbook_context(spark, tables_dir)
+    t, rules = ctx.tables, ctx.rules
     batch = triage.next_incident_batch(t.incidents, None)
     steps = triage.resolve_steps(triage.match_incidents(batch, rules), batch, rules)
     return steps.select("incident_id", "step", "action", "args")
@@ -131,7 +133,8 @@ def resolve_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gather_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of each planned lookup per matched incident."""
-    t, rules, tools = _playbook_context(spark, tables_dir)
+    ctx = playbook_context(spark, tables_dir)
+    t, rules, tools = ctx.tables, ctx.rules, ctx.tools
     batch = triage.next_incident_batch(t.incidents, None)
     steps = triage.resolve_steps(triage.match_incidents(batch, rules), batch, rules)
     return triage.gather_evidence(steps, tools).select("incident_id", "tool", "arg", "n_rows")
@@ -139,7 +142,7 @@ def gather_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One recommendation per matched incident with a decision."""
-    run = _run(context(spark, tables_dir), write=False)
+    run = _run(playbook_context(spark, tables_dir), write=False)
     return run.recommendations.select("recommendation_id", "incident_id", "matched_rule_id", "recommended_play",
                                       "rationale", "evidence_tools")
 
@@ -153,7 +156,7 @@ def triage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advance_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New status per incident after one run, written as an outcome snapshot."""
-    ctx = context(spark, tables_dir)
+    ctx = playbook_context(spark, tables_dir)
     run = _run(ctx)
     snapshot = f"{ctx.target}/incident_status_after_{run.run_id}"
     triage.advance_incidents(ctx.tables.incidents, run.matches).write.mode("overwrite").parquet(snapshot)
@@ -162,7 +165,7 @@ def advance_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered trace of each new incident's triage."""
-    run = _run(context(spark, tables_dir), write=False)
+    run = _run(playbook_context(spark, tables_dir), write=False)
     return triage.triage_audit(run.matches, run.steps, run.evidence)
 
 
@@ -243,7 +246,7 @@ def explode_evidence_rows(recs: DataFrame) -> DataFrame:
     rows = tools.select("incident_id", "tool", F.posexplode_outer("rows").alias("row_index", "row"))
     cells = rows.select("incident_id", "tool", "row_index", F.explode_outer("row").alias("column_name", "raw"))
     is_json_list = F.col("raw").startswith("[")
-    items = (F.when(is_json_list, F.from_json("raw", "array<string>"))
+    items = (F.when(is_json_list, F.coalesce(F.from_json("raw", "array<string>"), F.array("raw")))
              .when(F.col("raw").contains(";"), F.transform(F.split("raw", ";"), lambda x: F.trim(x)))
              .otherwise(F.array("raw")))
     out = cells.select("incident_id", "tool", "row_index", "column_name",

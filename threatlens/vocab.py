@@ -68,7 +68,6 @@ PLAYBOOK = [
      ["cleared_no_action"]),
 ]
 
-SCENARIOS = [row[0] for row in PLAYBOOK]
 
 # The play each scenario is expected to end in (its first containment action).
 EXPECTED_PLAY = {name: containment[0] for name, _, _, containment in PLAYBOOK}
@@ -86,9 +85,6 @@ FAMILY_TAGS = {
 # Risk bands by clamped score: lower bound inclusive.
 RISK_BANDS = [("low", 0), ("medium", 40), ("high", 70), ("critical", 90)]
 
-SEVERITIES = ["low", "medium", "high", "critical"]
-CAMPAIGN_STATUSES = ["active", "contained", "monitoring", "closed"]
-INDICATOR_TYPES = ["ipv4", "domain", "url", "sha256", "md5", "email", "filename"]
 FEED_TYPES = ["url", "host", "md5", "sha256"]
 
 REDACTED = "***REDACTED***"
