@@ -143,7 +143,8 @@ def token_digests(index: DataFrame, folder: str) -> DataFrame:
                                   names=["doc_id", "file", "first", "n_tokens", "ids_crc32"])
 
     kind_of_id = index.schema["doc_id"].dataType.simpleString()
-    read = (index.repartition("file").sortWithinPartitions("file", "first")
+    # the index is small but stands for whole files: about one task for each
+    read = (index.repartition(max(1, files.count()), "file").sortWithinPartitions("file", "first")
             .select("doc_id", "file", "first", "n_tokens")
             .mapInArrow(digest, f"doc_id {kind_of_id}, file string, first long, n_tokens long, ids_crc32 long"))
     return (read.join(before, "file").withColumn("start", F.col("before") + F.col("first"))

@@ -26,6 +26,7 @@ from threatlens.llm.frames import written
 from threatlens.llm.shared_files import new_file, open_folder
 
 FRAME_BYTES = 1 << 20
+FRAMES_A_TASK = 16
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable format
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "urn:page:"
@@ -165,8 +166,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of an index, or of any of its rows: page_id, url, record_type, refers_to,
     payload_bytes and payload_digest (of the page's payload, also for revisits) and payload
     (null for revisits). Each frame is read once. A damaged payload is an error."""
-    wanted = (index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
-              .repartition("bundle", "frame").sortWithinPartitions("bundle", "frame"))
+    wanted = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    # the rows are small but stand for whole frames: their number, not their size, sets that of the tasks
+    tasks = max(1, index.select("bundle", "frame").distinct().count() // FRAMES_A_TASK)
+    wanted = wanted.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = lru_cache(maxsize=4)(lambda name: BundleReader(folder, name))
