@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import AnyStr
 
 import numpy as np
 
 PUNCTUATION = ".,;:!?"
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 BATCH_BYTES = 1 << 20
 SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
@@ -62,36 +63,41 @@ class PieceEncoder:
         if not self.splits:
             return [[self.value(ids)] for ids in self._ids(texts)]
         cut = [safe_pieces(text) for text in texts]
-        heads = self._values({pieces[0] for pieces in cut})
-        rest = {" " + piece for piece in set().union(*(pieces[1:] for pieces in cut))}
-        values = {piece[1:]: value for piece, value in self._values(rest).items()}
-        return [[heads[pieces[0]], *map(values.__getitem__, pieces[1:])] for pieces in cut]
-
-    def _values(self, pieces: set[str]) -> dict[str, object]:
-        """Values of pieces. A piece that ends in punctuation after a letter is the sum of
-        both parts, which byte-level BPE never joins."""
-        known, found, new, parts = self.known, {}, {}, {}
-        for piece in pieces:
-            if (value := known.get(piece)) is not None:
-                found[piece] = value
-                continue
+        for pieces in cut:
+            pieces[0] = " " + pieces[0]
+        known = self.known
+        values = [list(map(known.get, pieces)) for pieces in cut]
+        open_ = [[at for at, value in enumerate(held) if value is None] for held in values]
+        added = self._learn({pieces[at] for pieces, places in zip(cut, open_, strict=True) for at in places})
+        for pieces, held, places in zip(cut, values, open_, strict=True):
+            for at in places:
+                held[at] = known[pieces[at]]
+        if len(known) > CACHED_PIECES:
+            for piece in added:
+                del known[piece]
+        return values
+
+    def _learn(self, new: set[str]) -> list[str]:
+        """Adds pieces to the known ones; returns all that it added.
+
+        Pieces stand for themselves with a space before them, as they mostly have; those that
+        begin with a space stand for what follows it. A piece that ends in punctuation after a
+        letter is the sum of both parts, which byte-level BPE never joins.
+        """
+        missing, parts = {}, {}
+        for piece in new:
             stem = piece.rstrip(PUNCTUATION)
             if len(stem) < len(piece) and stem[-1:].isalpha():
-                parts[piece] = stem, piece[len(stem):]
-                new.update(dict.fromkeys(parts[piece]))
+                parts[piece] = stem, " " + piece[len(stem):]
+                missing.update(dict.fromkeys(part for part in parts[piece] if part not in self.known))
             else:
-                new[piece] = None
-        for piece in new:
-            new[piece] = known.get(piece)
-        missing = [piece for piece, value in new.items() if value is None]
-        for piece, ids in zip(missing, self._ids(missing), strict=True):
-            new[piece] = self.value(ids)
-        if len(known) < CACHED_PIECES:
-            known.update(new)
-        found.update(new)
+                missing[piece] = None
+        texts = [piece[1:] if piece[0] == " " else " " + piece for piece in missing]
+        for piece, ids in zip(missing, self._ids(texts), strict=True):
+            self.known[piece] = self.value(ids)
         for piece, (stem, tail) in parts.items():
-            found[piece] = new[stem] + new[tail]
-        return found
+            self.known[piece] = self.known[stem] + self.known[tail]
+        return [*missing, *parts]
 
     def _ids(self, texts: Iterable[str]) -> Iterable[list[int]]:
         for batch in byte_batches(texts):
@@ -99,6 +105,12 @@ class PieceEncoder:
                 yield encoding.ids
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, value: Callable[[list[int]], object]) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share known pieces."""
+    return PieceEncoder(path, value)
+
+
 def safe_pieces(text: str) -> list[str]:
     """`text` cut at each single space between two characters that are not white space.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from threatlens.llm.encoding import PieceEncoder, byte_batches
+from threatlens.llm.encoding import byte_batches, shared_encoder
 from threatlens.llm.frames import add_columns
 
 
@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
 
 
 def _piece_lengths(path: str):
-    encoder = PieceEncoder(path, len)
+    encoder = shared_encoder(path, len)
     return lambda texts: [sum(values) for values in encoder.encode(texts)]
 
 

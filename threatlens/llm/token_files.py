@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.encoding import PieceEncoder, as_bytes, byte_batches
+from threatlens.llm.encoding import as_bytes, byte_batches, shared_encoder
 from threatlens.llm.frames import written
 from threatlens.llm.shared_files import new_file, open_folder
 
@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, out, end = PieceEncoder(tokenizer, as_bytes), None, as_bytes([end_id])
+        encoder, out, end = shared_encoder(tokenizer, as_bytes), None, as_bytes([end_id])
         part = TaskContext.get().partitionId()
         for batch in batches:
             out = out or SequenceFile(folder, length, kind)
