@@ -159,6 +159,7 @@ def test_repeated_passages_across_documents(spark, monkeypatch):
     passages = [own(n) for n in (49, 50, 51, 80, 400)]
     docs = [(k, " ".join(own(draw.randrange(90)) + passages[k % 5] + own(draw.randrange(90)))) for k in range(40)]
     docs += [(40, " ".join(own(200))), (41, " ".join(own(60) * 2)), (42, None), (43, ""), (None, docs[0][1])]
+    docs += [(44, " ".join(own(30) + passages[3] + own(30) + passages[3] + own(5))), (45, " ".join(passages[4] * 3))]
     found = defaultdict(set)
     for row in repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect():
         found[row.doc_id].update(range(row.start, row.start + row.n_words))
@@ -173,4 +174,5 @@ def test_repeated_passages_of_whole_table(spark, sf_dir):
     for row in queries.repeated_passages(spark, sf_dir).collect():
         found[row.doc_id].update(range(row.start, row.start + row.n_words))
     assert found.keys() <= wanted.keys() and all(found[k] <= wanted[k] for k in found)
-    assert len(found) >= 0.99 * len(wanted)
+    assert found.keys() == wanted.keys()
+    assert sum(map(len, found.values())) >= 0.999 * sum(map(len, wanted.values()))

@@ -22,15 +22,15 @@ from threatlens.llm.words import gram_hashes, spaced_words, utf8_texts, word_has
 MIN_WORDS = 50
 GRAM = 32
 NEIGHBOURS = 4
+SUFFIX = pa.schema([("gram", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("doc_id", pa.int64()), ("at", pa.list_(pa.int32()))])
 
 
 def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
-    """Places of the smallest hash in each window of grams; a gram that repeats counts once."""
+    """Places of the smallest hash in each window of grams."""
     if len(grams) < window:
         return np.empty(0, np.int64)
     views = np.lib.stride_tricks.sliding_window_view(grams, window)
-    picked = np.unique(views.argmin(1) + np.arange(len(views)))
-    return picked[np.unique(grams[picked], return_index=True)[1]]
+    return np.unique(views.argmin(1) + np.arange(len(views)))
 
 
 def suffix_starts(docs: DataFrame, min_words: int, gram: int) -> DataFrame:
@@ -56,7 +56,8 @@ def with_surroundings(docs: DataFrame, min_words: int, gram: int) -> DataFrame:
     """Suffixes (gram, right, left, doc_id, at) at the places `at` of `docs` (doc_id, text, at).
 
     `right` and `left` have the hashes, 4 bytes each, of the words after the gram, and of
-    those before it from right to left; 0 where the text ends.
+    those before it from right to left; 0 where the text ends. Places of a document that are
+    alike in all three share a row, so that they do not part it from those of other documents.
     """
     reach = min_words - gram
 
@@ -69,34 +70,36 @@ def with_surroundings(docs: DataFrame, min_words: int, gram: int) -> DataFrame:
                 near = np.concatenate([np.zeros(reach, np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(reach, np.uint32)])
                 steps = np.arange(reach)
                 right, left = near[at[:, None] + reach + gram + steps], near[at[:, None] + reach - 1 - steps]
-                yield pa.record_batch([gram_hashes(hashes, gram)[at].view(np.int64), _rows(right), _rows(left),
-                                       np.full(len(at), doc_id), at.astype(np.int32)], names=["gram", "right", "left", "doc_id", "at"])
+                alike = {}
+                for key in zip(gram_hashes(hashes, gram)[at].view(np.int64).tolist(), map(np.ndarray.tobytes, right),
+                               map(np.ndarray.tobytes, left), at.tolist(), strict=True):
+                    alike.setdefault(key[:3], []).append(key[3])
+                columns = [*map(list, zip(*alike, strict=True))] or [[], [], []]
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(
+                    [*columns, [doc_id] * len(alike), list(alike.values())], SUFFIX.types, strict=True)], schema=SUFFIX)
 
-    return docs.mapInArrow(surround, "gram long, right binary, left binary, doc_id long, at int")
-
-
-def _rows(values: np.ndarray) -> pa.Array:
-    """Each row of a matrix of 4-byte numbers as one binary value."""
-    return pa.array([row.tobytes() for row in values], pa.binary())
+    return docs.mapInArrow(surround, "gram long, right binary, left binary, doc_id long, at array<int>")
 
 
 def compare_neighbours(suffixes: pa.Table, min_words: int, gram: int) -> pa.Table:
     """Matches (doc_id, start, end, other_id) between sorted suffixes and those next to them."""
     n, reach = len(suffixes), min_words - gram
-    grams, ids, at = (suffixes.column(name).to_numpy() for name in ("gram", "doc_id", "at"))
+    grams, ids = (suffixes.column(name).to_numpy() for name in ("gram", "doc_id"))
     right, left = (np.frombuffer(b"".join(suffixes.column(name).to_pylist()), np.uint32).reshape(n, reach) for name in ("right", "left"))
-    best, span = np.zeros(n, np.int64), np.zeros((n, 3), np.int64)
+    before_most, after_most, partner = np.full(n, -1, np.int64), np.full(n, -1, np.int64), np.zeros(n, np.int64)
     for step in range(1, min(NEIGHBOURS + 1, n)):
         a = np.flatnonzero((grams[step:] == grams[:-step]) & (ids[step:] != ids[:-step]))
-        b = a + step
-        after, before = (((x[a] == x[b]) & (x[a] > 0)).cumprod(1).sum(1) for x in (right, left))
-        for one, other in ((a, b), (b, a)):
-            better = after + before > np.maximum(best[one], reach - 1)
-            rows = one[better]
-            best[rows] = (after + before)[better]
-            span[rows] = np.stack([at[rows] - before[better], at[rows] + gram + after[better], ids[other[better]]], 1)
-    found = np.flatnonzero(best >= reach)
-    return pa.table({"doc_id": ids[found], "start": span[found, 0], "end": span[found, 1], "other_id": span[found, 2]})
+        after, before = (((x[a] == x[a + step]) & (x[a] > 0)).cumprod(1).sum(1) for x in (right, left))
+        long = after + before >= reach
+        a, after, before = a[long], after[long], before[long]
+        for one, other in ((a, a + step), (a + step, a)):
+            partner[one] = np.where(after_most[one] < 0, ids[other], np.minimum(partner[one], ids[other]))
+            before_most[one], after_most[one] = np.maximum(before_most[one], before), np.maximum(after_most[one], after)
+    found = np.flatnonzero(after_most >= 0)  # all matches of a suffix hold its gram, so together they are one span
+    places = suffixes.column("at").take(found).combine_chunks()
+    found, at = np.repeat(found, places.value_lengths().to_numpy()), places.flatten().to_numpy().astype(np.int64)
+    return pa.table({"doc_id": ids[found], "start": at - before_most[found],
+                     "end": at + gram + after_most[found], "other_id": partner[found]})
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram: int = GRAM) -> DataFrame:
@@ -113,7 +116,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram: int = G
     shared = (starts.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least < most").select("gram"))
     places = starts.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("at"))
-    order = ["gram", "right", "left", "doc_id", "at"]
+    order = ["gram", "right", "left", "doc_id"]
     suffixes = (with_surroundings(docs.join(places, "doc_id").select("doc_id", "text", "at"), min_words, gram)
                 .repartitionByRange(*order).sortWithinPartitions(*order))
 
@@ -140,7 +143,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram: int = G
     return join_spans(matches)
 
 
-EDGE = "gram:long,right:binary,left:binary,doc_id:long,at:int"
+EDGE = "gram:long,right:binary,left:binary,doc_id:long,at:array<int>"
 
 
 def _both(matches: pa.Table | None, edges: pa.Table) -> Iterator[pa.RecordBatch]:
