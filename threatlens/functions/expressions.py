@@ -103,3 +103,11 @@ def best_jaccard(found: dict[str, Column], candidates: list[tuple[str, list[str]
 def token_flags(found: Column, tokens: list[str]) -> dict[str, Column]:
     """Per vocabulary token, whether it is in the array ``found``."""
     return {tok: F.array_contains(found, tok) for tok in tokens}
+
+
+DAY_SECONDS = 86_400
+
+
+def utc_day(time: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.functions.expressions import tokens_present
+from threatlens.functions.expressions import tokens_present, utc_day
 from threatlens.operators.runbook import NoRulesError, repair_plan
+from threatlens.operators.sequence import dense_sequence
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.session import ensure_checkpoint_dir
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
@@ -145,6 +146,50 @@ def gather_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
                     F.coalesce("rows_json", F.lit("[]")).alias("rows_json")))
 
 
+def count_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
+    """Per (incident, planned tool): its argument and how many rows the tool has for it."""
+    ensure_checkpoint_dir(steps.sparkSession)
+    planned = planned_tools(steps).checkpoint()
+    counts = None
+    for tool in TOOLS:
+        keys = planned.where((F.col("tool") == tool) & F.col("arg").isNotNull()).select("arg")
+        part = (call_tool(tool, keys, t).groupBy(F.col("key").alias("arg")).agg(F.count("*").alias("found"))
+                .withColumn("tool", F.lit(tool)))
+        counts = part if counts is None else counts.unionByName(part)
+    return (planned.join(counts, ["tool", "arg"], "left")
+            .select("incident_id", "tool", "step", "arg", F.coalesce("found", F.lit(0)).cast("long").alias("n_rows")))
+
+
+def evidence_keys(steps: DataFrame) -> DataFrame:
+    """Per incident, the distinct (tool, lookup_key) pairs that its plan looks up."""
+    key = F.struct(F.col("tool"), F.col("arg").alias("lookup_key"))
+    return planned_tools(steps).where(F.col("arg").isNotNull()).groupBy("incident_id").agg(F.collect_set(key).alias("evidence_keys"))
+
+
+def evidence_by_key(steps: DataFrame, t: ToolTables) -> DataFrame:
+    """The rows of each planned (tool, lookup_key), once however many incidents plan it.
+
+    `row_no` counts from 0 per key: the accounts with most hits first, ties by account. A key
+    without rows has one row with found false.
+    """
+    keys = (steps.where(F.col("action").isin(*TOOLS))
+            .select(F.col("action").alias("tool"), tool_arg(F.col("args"), F.col("action")).alias("lookup_key"))
+            .where(F.col("lookup_key").isNotNull()).distinct())
+    details = {"account_id": "string", "campaign_id": "string", "family": "string", "risk_band": "string", "hits": "long"}
+    found = None
+    for tool in TOOLS:
+        out = call_tool(tool, keys.where(F.col("tool") == tool).select("lookup_key"), t)
+        part = out.select(F.lit(tool).alias("tool"), F.col("key").alias("lookup_key"), *(
+            (F.col(name) if name in out.columns else F.lit(None)).cast(kind).alias(name) for name, kind in details.items()))
+        found = part if found is None else found.unionByName(part)
+    order = [F.col("tool"), F.col("lookup_key"), F.col("hits").desc_nulls_last(), F.col("account_id").asc_nulls_last()]
+    numbered = dense_sequence(found, order, start=0, col="place")  # one key can have rows for a large share of accounts
+    first = numbered.groupBy("tool", "lookup_key").agg(F.min("place").alias("first"))
+    rows = numbered.join(first, ["tool", "lookup_key"]).withColumn("row_no", F.col("place") - F.col("first"))
+    return (keys.join(rows, ["tool", "lookup_key"], "left")
+            .select("tool", "lookup_key", F.col("row_no").isNotNull().alias("found"), "row_no", *details))
+
+
 def evidence_objects(evidence: DataFrame) -> DataFrame:
     """Per incident, the evidence JSON object keyed by tool in plan order. An incident
     has at most one entry per tool, so the per-incident list is bounded by the number
@@ -157,18 +202,24 @@ def evidence_objects(evidence: DataFrame) -> DataFrame:
                           F.array_sort(F.transform("entries", lambda e: e["tool"])).alias("evidence_tools"))
 
 
-def recommend(steps: DataFrame, evidence: DataFrame, run_id: str, recommended_by: str,
-              recommended_at: Column) -> DataFrame:
-    """One recommendation per incident whose last ``recommend_action`` has a play.
-    The id is a digest of run, incident and rule, so a replayed run gives the same ids.
-    Nothing is executed."""
+def recommended_plays(steps: DataFrame) -> DataFrame:
+    """(incident_id, matched_rule_id, recommended_play, rationale) of each incident whose last
+    ``recommend_action`` has a play."""
     decisions = steps.where(F.col("action") == "recommend_action")
     w = Window.partitionBy("incident_id").orderBy(F.col("step").desc())
-    last = (decisions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return (decisions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("incident_id", "matched_rule_id",
                     F.try_element_at("args", F.lit("play")).alias("recommended_play"),
                     F.coalesce(F.try_element_at("args", F.lit("rationale")), F.lit("")).alias("rationale"))
             .where(F.col("recommended_play").isNotNull() & (F.col("recommended_play") != "")))
+
+
+def recommend(steps: DataFrame, evidence: DataFrame, run_id: str, recommended_by: str,
+              recommended_at: Column) -> DataFrame:
+    """One recommendation per incident whose last ``recommend_action`` has a play.
+    The id is a digest of run, incident and rule, so a replayed run gives the same ids.
+    Nothing is executed."""
+    last = recommended_plays(steps)
     objs = evidence_objects(evidence)
     rec_id = F.sha2(F.concat_ws("|", F.lit(run_id), F.col("incident_id"), F.col("matched_rule_id")), 256)
     return (last.join(objs, "incident_id", "left")
@@ -276,6 +327,34 @@ def accuracy_gate(recs: DataFrame, incidents: DataFrame, threshold: float = 80.0
     return agg.select("triaged", "correct", pct.alias("pct"), (pct >= F.lit(threshold)).alias("passed"))
 
 
+def rule_drift(incidents: DataFrame, rules: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Per rule and UTC month: its share of the incidents, how often its play was the expected
+    one, both against the month before, and whether the accuracy fell below `threshold`.
+    `rules` are playbook rules; each has a row in every month with incidents."""
+    spark = incidents.sparkSession
+    known = incidents.where("created_at is not null").select(*INCIDENT_FIELDS, "scenario_label").distinct()
+    month = F.trunc(utc_day(F.col("created_at")), "month")
+    matched = (match_incidents(known, rules).where(F.col("matched_rule_id") != NO_MATCH)
+               .join(known.select("incident_id", "scenario_label", month.alias("month")), "incident_id")
+               .join(expected_plays(spark), "scenario_label", "left")
+               .join(rules.select(F.col("rule_id").alias("matched_rule_id"), F.col("scenario_hint").alias("_scenario")), "matched_rule_id")
+               .join(expected_plays(spark).toDF("_scenario", "play"), "_scenario")
+               .groupBy(F.col("matched_rule_id").alias("rule_id"), "month")
+               .agg(F.count("*").alias("matched"), F.count_if(F.col("play") == F.col("expected_play")).alias("correct")))
+    every = F.explode(F.array(*(F.lit(row.rule_id) for row in rules.select("rule_id").collect())))
+    months = known.groupBy(month.alias("month")).agg(F.count("*").alias("incidents")).withColumn("rule_id", every)
+    own = Window.partitionBy("rule_id").orderBy("month")
+    follows = F.lag("month").over(own) == F.add_months("month", -1)
+    before = lambda name: F.when(follows, F.lag(name).over(own))
+    return (months.join(matched, ["rule_id", "month"], "left").na.fill(0, ["matched", "correct"])
+            .withColumn("match_share", F.col("matched") / F.col("incidents"))
+            .withColumn("accuracy", F.try_divide("correct", "matched"))
+            .withColumns({"share_change": F.col("match_share") - before("match_share"),
+                          "accuracy_change": F.col("accuracy") - before("accuracy")})
+            .select("rule_id", "month", "incidents", "matched", "match_share", "correct", "accuracy", "share_change", "accuracy_change",
+                    F.coalesce((F.col("accuracy") < threshold) & (F.col("accuracy_change") < 0), F.lit(False)).alias("drifting")))
+
+
 def latest_recommendation(recs: DataFrame) -> DataFrame:
     """Newest recommendation per incident (NULL times last, ties by highest id);
     evidence that is missing or not a JSON object reads as ``{}``."""

@@ -197,3 +197,24 @@ def export_feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_table(rows, f"{target}/jsonl", "json", EXPORT_COLUMNS)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
     return load_typed_csv(spark, f"{target}/csv", text_schema, multi_line=True)
+
+
+def refresh_feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring known feed indicators up to date with the feed: gone URLs inactive, returned ones active.
+
+    The updated indicators and verdicts are written as a new snapshot.
+    """
+    t = Tables(spark, tables_dir)
+    target = run_folder(spark, "feed-refresh")
+    fresh, intel = feed.refresh_indicators(t.indicators, t.indicator_intel, t.feed_urls)
+    save_table(fresh.select(*t.indicators.columns), target, "indicators")
+    save_table(intel, target, "indicator_intel")
+    return fresh.select("indicator_id", fresh.listed_status.alias("url_status"), "was_active", "is_active")
+
+
+REFRESH_FEED_INDICATORS_SQL = """WITH l AS (SELECT DISTINCT ON (url) url, url_status FROM feed_urls
+    ORDER BY url, position DESC, id DESC),
+  i AS (SELECT i.*, l.url_status, l.url IS NOT NULL AS listed FROM indicators i LEFT JOIN l ON l.url = i.indicator_value
+    AND i.indicator_type = 'url' AND i.indicator_id IN (SELECT indicator_id FROM indicator_intel))
+SELECT indicator_id, url_status, is_active AS was_active,
+  CASE WHEN listed THEN coalesce(url_status = 'online', false) ELSE is_active END AS is_active FROM i"""

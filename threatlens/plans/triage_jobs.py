@@ -19,7 +19,7 @@ from threatlens.operators import agent, lookups, risk, runbook, triage
 from threatlens.operators.tools import ToolTables
 from threatlens.plans import runbook_jobs
 from threatlens.session import ensure_checkpoint_dir, run_folder
-from threatlens.sources.sinks import append_run, table_dir
+from threatlens.sources.sinks import append_run, save_table, table_dir
 from threatlens.sources.tables import Tables, read_table
 from threatlens.vocab import EVIDENCE_TOOL_ORDER, PLAYBOOK, SYMPTOMS
 
@@ -131,13 +131,25 @@ def resolve_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.select("incident_id", "step", "action", "args")
 
 
+def _planned_steps(ctx: Context) -> DataFrame:
+    batch = triage.next_incident_batch(ctx.tables.incidents, None)
+    return triage.resolve_steps(triage.match_incidents(batch, ctx.rules), batch, ctx.rules)
+
+
 def gather_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of each planned lookup per matched incident."""
     ctx = playbook_context(spark, tables_dir)
-    t, rules, tools = ctx.tables, ctx.rules, ctx.tools
-    batch = triage.next_incident_batch(t.incidents, None)
-    steps = triage.resolve_steps(triage.match_incidents(batch, rules), batch, rules)
-    return triage.gather_evidence(steps, tools).select("incident_id", "tool", "arg", "n_rows")
+    return triage.count_evidence(_planned_steps(ctx), ctx.tools).select("incident_id", "tool", "arg", "n_rows")
+
+
+def evidence_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lookup tool finds, stored once per key, and recommendations that name their keys."""
+    ctx = playbook_context(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    steps = _planned_steps(ctx).checkpoint()
+    save_table(triage.recommended_plays(steps).join(triage.evidence_keys(steps), "incident_id", "left"),
+               ctx.target, "recommendations_by_key")
+    return spark.read.parquet(save_table(triage.evidence_by_key(steps, ctx.tools), ctx.target, "evidence_by_key"))
 
 
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +177,9 @@ def advance_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered trace of each new incident's triage."""
-    run = _run(playbook_context(spark, tables_dir), write=False)
-    return triage.triage_audit(run.matches, run.steps, run.evidence)
+    ctx = playbook_context(spark, tables_dir)
+    run = _run(ctx, write=False)
+    return triage.triage_audit(run.matches, run.steps, triage.count_evidence(run.steps, ctx.tools))
 
 
 def triage_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,15 +325,16 @@ _RULESYMPTOMS = ", ".join(f"('RB-{i + 1:03d}', '{sym}')" for i, (_, syms, _, _)
 _RULE_PLAYS = ", ".join(f"('RB-{i + 1:03d}', '{c[0]}')" for i, (_, _, _, c) in enumerate(PLAYBOOK))
 _RULE_STEPS = ", ".join(f"('RB-{i + 1:03d}', {j}, '{a}')" for i, (_, _, steps, _) in enumerate(PLAYBOOK)
                         for j, a in enumerate(list(steps) + ["recommend_action"]))
-_EXPECTED = ", ".join(f"('{name}', '{c[0]}')" for name, _, _, c in PLAYBOOK)
+EXPECTED_PLAYS_SQL = ", ".join(f"('{name}', '{c[0]}')" for name, _, _, c in PLAYBOOK)
 _SYMS = "[" + ", ".join(f"'{s}'" for s in SYMPTOMS) + "]"
 _LATEST = ("latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY score_date DESC "
            "NULLS LAST, score_id DESC) AS rn FROM account_risk_scores) WHERE rn = 1)")
 
 
-def _match_ctes(last_rule: int = 8) -> str:
+def match_ctes(last_rule: int = 8, status: str | None = "new") -> str:
+    which = "" if status is None else f" WHERE status = '{status}'"
     return f"""batch AS (SELECT DISTINCT ON (incident_id) incident_id, created_at, narrative, indicator_value,
-    indicator_type, account_id, status FROM incidents WHERE status = 'new'),
+    indicator_type, account_id, status FROM incidents{which}),
   isym AS (SELECT DISTINCT incident_id, unnest(list_filter({_SYMS}, lambda t: regexp_matches(coalesce(narrative, ''),
     '(?i)(^|{_NW})' || t || '({_NW}|$)'))) AS sym FROM batch),
   rsym AS (SELECT * FROM (VALUES {_RULESYMPTOMS}) t(rule_id, sym) WHERE rule_id <= 'RB-{last_rule:03d}'),
@@ -362,16 +376,16 @@ ORDER BY created_at, incident_id LIMIT 40"""
 REQUEUE_INCIDENTS_SQL = """SELECT incident_id, created_at, narrative, indicator_value, indicator_type, account_id,
   CASE WHEN status IN ('triaged', 'uncovered') THEN 'new' ELSE status END AS status, scenario_label FROM incidents"""
 
-MATCH_INCIDENTS_SQL = f"WITH {_match_ctes()} SELECT incident_id, matched_rule_id, score FROM matches"
+MATCH_INCIDENTS_SQL = f"WITH {match_ctes()} SELECT incident_id, matched_rule_id, score FROM matches"
 
-ADVANCE_INCIDENTS_SQL = f"""WITH {_match_ctes()}
+ADVANCE_INCIDENTS_SQL = f"""WITH {match_ctes()}
 SELECT i.incident_id, CASE WHEN m.matched_rule_id IS NULL THEN any_value(i.status)
   WHEN m.matched_rule_id = 'NONE' THEN 'uncovered' ELSE 'triaged' END AS status
 FROM incidents i LEFT JOIN matches m ON m.incident_id = i.incident_id GROUP BY i.incident_id, m.matched_rule_id"""
 
-GATHER_EVIDENCE_SQL = f"WITH {_match_ctes()}, {_TOOL_ROWS} SELECT incident_id, tool, arg, n_rows FROM evidence"
+GATHER_EVIDENCE_SQL = f"WITH {match_ctes()}, {_TOOL_ROWS} SELECT incident_id, tool, arg, n_rows FROM evidence"
 
-TRIAGE_AUDIT_SQL = f"""WITH {_match_ctes()}, {_TOOL_ROWS}
+TRIAGE_AUDIT_SQL = f"""WITH {match_ctes()}, {_TOOL_ROWS}
 SELECT incident_id, 0 AS seq, 'match' AS kind, matched_rule_id AS name, CAST(NULL AS VARCHAR) AS arg,
   CAST(NULL AS BIGINT) AS n_rows FROM matches
 UNION ALL SELECT incident_id, step + 1, 'step', tool, arg, n_rows FROM evidence
@@ -383,19 +397,19 @@ _SCORED = f"""scored AS (SELECT r.*, i.scenario_label, e.play AS expected_play,
     coalesce(r.recommended_play = e.play, false) AS correct FROM recs r
     JOIN (SELECT DISTINCT ON (incident_id) incident_id, scenario_label FROM incidents) i
       ON i.incident_id = r.incident_id
-    LEFT JOIN (VALUES {_EXPECTED}) e(scenario_label, play) ON e.scenario_label = i.scenario_label)"""
+    LEFT JOIN (VALUES {EXPECTED_PLAYS_SQL}) e(scenario_label, play) ON e.scenario_label = i.scenario_label)"""
 
-ACCURACY_BY_SCENARIO_SQL = f"""WITH {_match_ctes()}, {_SCORED}
+ACCURACY_BY_SCENARIO_SQL = f"""WITH {match_ctes()}, {_SCORED}
 SELECT scenario_label, count(*) AS triaged, count(*) FILTER (WHERE correct) AS correct,
   round(100.0 * count(*) FILTER (WHERE correct) / count(*), 1) AS pct FROM scored GROUP BY scenario_label"""
 
-ACCURACY_GATE_SQL = f"""WITH {_match_ctes()}, {_SCORED}
+ACCURACY_GATE_SQL = f"""WITH {match_ctes()}, {_SCORED}
 SELECT count(*) AS triaged, count(*) FILTER (WHERE correct) AS correct,
   coalesce(round(100.0 * count(*) FILTER (WHERE correct) / nullif(count(*), 0), 1), 0.0) AS pct,
   coalesce(round(100.0 * count(*) FILTER (WHERE correct) / nullif(count(*), 0), 1), 0.0) >= 80 AS passed
 FROM scored WHERE recommended_by <> 'triage-agent'"""
 
-TRIAGE_RUN_SUMMARY_SQL = f"""WITH {_match_ctes()},
+TRIAGE_RUN_SUMMARY_SQL = f"""WITH {match_ctes()},
   t AS (SELECT m.incident_id, b.created_at FROM matches m JOIN batch b ON b.incident_id = m.incident_id
     WHERE m.matched_rule_id <> 'NONE' ORDER BY b.created_at, m.incident_id LIMIT 5)
 SELECT (SELECT count(*) FROM matches) AS n_batch,
@@ -404,7 +418,7 @@ SELECT (SELECT count(*) FROM matches) AS n_batch,
   (SELECT count(*) FROM recs) AS n_recommended,
   (SELECT list(incident_id ORDER BY created_at, incident_id) FROM t) AS first_triaged"""
 
-INCIDENT_DRILLDOWN_SQL = f"""WITH {_match_ctes()}, {_LATEST},
+INCIDENT_DRILLDOWN_SQL = f"""WITH {match_ctes()}, {_LATEST},
   one AS (SELECT DISTINCT ON (incident_id) incident_id, status, indicator_value, account_id FROM incidents),
   verdict AS (SELECT DISTINCT ON (indicator_value) indicator_value, family, url_status FROM indicator_intel
     ORDER BY indicator_value, indicator_id)
@@ -413,7 +427,7 @@ SELECT o.incident_id, o.status, r.matched_rule_id, r.recommended_play, v.family,
 LEFT JOIN verdict v ON v.indicator_value = o.indicator_value
 LEFT JOIN accounts a ON a.account_id = o.account_id LEFT JOIN latest l ON l.account_id = o.account_id"""
 
-DATA_CHECKS_SQL = f"""WITH {_match_ctes(last_rule=7)}
+DATA_CHECKS_SQL = f"""WITH {match_ctes(last_rule=7)}
 SELECT 'nonempty:' || t AS "check", n > 0 AS passed, CAST(n AS VARCHAR) AS detail FROM (VALUES
   ('threat_actors', (SELECT count(*) FROM threat_actors)), ('campaigns', (SELECT count(*) FROM campaigns)),
   ('indicators', (SELECT count(*) FROM indicators)), ('indicator_intel', (SELECT count(*) FROM indicator_intel)),
@@ -426,3 +440,23 @@ UNION ALL SELECT 'rules_exist', true, '8'
 UNION ALL SELECT 'rules_approved', true, '7'
 UNION ALL SELECT 'plans_end_in_recommend', true, '8'
 UNION ALL SELECT 'recommendations_written', (SELECT count(*) FROM recs) > 0, CAST((SELECT count(*) FROM recs) AS VARCHAR)"""
+
+EVIDENCE_BY_KEY_SQL = f"""WITH {match_ctes()}, {_TOOL_ROWS},
+  k AS (SELECT DISTINCT tool, arg FROM planned WHERE arg IS NOT NULL),
+  enriched AS (SELECT arg, arg_min(struct_pack(f := family), indicator_id).f AS family FROM k
+    LEFT JOIN indicator_intel x ON arg IN (x.indicator_value, payload_md5, payload_sha256)
+    WHERE tool = 'enrich_indicator' GROUP BY arg),
+  chosen AS (SELECT arg, min(indicator_id) AS indicator_id FROM k
+    JOIN indicators x ON arg IN (x.indicator_value, x.indicator_id) WHERE tool = 'pivot_indicator' GROUP BY arg),
+  rows AS (SELECT 'enrich_indicator' AS tool, arg, NULL AS account_id, NULL AS campaign_id, family, NULL AS risk_band,
+      NULL AS hits FROM enriched
+    UNION ALL SELECT 'pivot_indicator', arg, NULL, i.campaign_id, x.family, NULL, NULL FROM chosen
+      JOIN indicators i USING (indicator_id) LEFT JOIN indicator_intel x USING (indicator_id)
+    UNION ALL SELECT 'get_account_risk', arg, arg, NULL, NULL, l.risk_band, NULL FROM k JOIN latest l ON l.account_id = arg
+      JOIN accounts a ON a.account_id = arg WHERE tool = 'get_account_risk'
+    UNION ALL SELECT 'blast_radius', arg, i.account_id, NULL, NULL, any_value(l.risk_band), count(*) FROM k
+      JOIN incidents i ON i.indicator_value = arg LEFT JOIN latest l ON l.account_id = i.account_id
+      WHERE tool = 'blast_radius' GROUP BY arg, i.account_id)
+SELECT k.tool, k.arg AS lookup_key, r.tool IS NOT NULL AS found, CASE WHEN r.tool IS NOT NULL THEN
+    row_number() OVER (PARTITION BY k.tool, k.arg ORDER BY hits DESC NULLS LAST, account_id NULLS LAST) - 1 END AS row_no,
+  account_id, campaign_id, family, risk_band, hits FROM k LEFT JOIN rows r ON r.tool = k.tool AND r.arg = k.arg"""
