@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threatlens.operators.governance import tag_columns
 from threatlens.session import run_folder
 from threatlens.sources.schemas import BASE_TABLES
 from threatlens.sources.sinks import create_sinks, save_table, table_dir
-from threatlens.sources.tables import read_table
+from threatlens.sources.tables import declared_schema, load_typed_csv, read_feed_jsonl, read_table
 
 
 def ingest_tables(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -29,6 +30,36 @@ def ingest_tables(spark: SparkSession, tables_dir: str, target: str) -> DataFram
     return out
 
 
+def ingest_files(spark: SparkSession, files_dir: str, target: str) -> DataFrame:
+    """Load `<table>.csv` (headered) for each base table and `feed_urls.json` (JSON lines) from
+    `files_dir` with the declared types, write them under `target` replacing any earlier copy,
+    and profile what was written: a row per column with the table's rows, the values that are
+    neither NULL nor empty, and the characters of text columns. A value of the wrong type is
+    NULL. As texts may hold line breaks, a single CSV file is read by one task; export large
+    tables as folders of many files."""
+    profiles = None
+    for name in [*BASE_TABLES, "feed_urls"]:
+        if name in BASE_TABLES:
+            loaded = load_typed_csv(spark, f"{files_dir}/{name}.csv", name, multi_line=True)
+        else:
+            loaded = read_feed_jsonl(spark, f"{files_dir}/{name}.json", declared_schema(name))
+        part = profile(spark.read.parquet(save_table(loaded, target, name)), name)
+        profiles = part if profiles is None else profiles.unionByName(part)
+    return profiles
+
+
+def profile(table: DataFrame, name: str) -> DataFrame:
+    """(table_name, column_name, row_count, filled, chars) per column, in one pass."""
+    columns = []
+    for field in table.schema.fields:
+        value, text = F.col(field.name), isinstance(field.dataType, T.StringType)
+        filled = F.count_if(value.isNotNull() & (value != "")) if text else F.count(value)
+        chars = F.coalesce(F.sum(F.length(value)), F.lit(0)) if text else F.lit(None)
+        columns.append(F.struct(F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"),
+                                filled.alias("filled"), chars.cast("long").alias("chars")))
+    return table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+
 def ingest_base_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load and write the ten base tables into a fresh folder of the workspace."""
     return ingest_tables(spark, tables_dir, run_folder(spark, "ingest"))
