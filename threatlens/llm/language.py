@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 17
 WORD_BYTES = 16
 KNOWN_WORDS = 500_000
-CHUNK_CHARACTERS = 4 << 20
+CHUNK_CHARACTERS = 1 << 20
 #: What is not a letter in ASCII becomes a space.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
