@@ -16,7 +16,7 @@ from typing import AnyStr
 import numpy as np
 
 PUNCTUATION = ".,;:!?"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 BATCH_BYTES = 1 << 20
 SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
