@@ -30,7 +30,7 @@ def test_triage_steps_are_join_free_of_nested_loops(spark, small_dir):
     batch = triage.next_incident_batch(ctx.tables.incidents, None)
     matches = triage.match_incidents(batch, ctx.rules)
     # Rules are scored for the distinct sets of symptoms, which are sent to the incidents: those do not move again.
-    assert "SortMergeJoin" not in physical(matches) and "ShuffledHashJoin" not in physical(matches)
+    assert re.search(r"BroadcastHashJoin \[symptoms", physical(matches))
     steps = triage.resolve_steps(matches, batch, ctx.rules)
     for df in (matches, steps, triage.gather_evidence(steps, ctx.tools)):
         assert not BAD.findall(physical(df))

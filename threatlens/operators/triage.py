@@ -64,7 +64,8 @@ def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     score = F.col("n_shared") / (F.size("symptoms") + F.col("n_wanted") - F.col("n_shared"))
     best = (shared.withColumn("score", score.cast("double")).groupBy("symptoms")
             .agg(F.min_by(F.struct("rule_id", "score"), F.struct(-F.col("score"), "rule_id")).alias("best")))
-    return (incidents.join(best, "symptoms", "left")
+    # At most 2 ** len(SYMPTOMS) sets, a few thousand rows, so they can go to where the incidents are.
+    return (incidents.join(F.broadcast(best), "symptoms", "left")
             .select("incident_id", F.coalesce("best.rule_id", F.lit(NO_MATCH)).alias("matched_rule_id"),
                     F.coalesce("best.score", F.lit(0.0)).alias("score")))
 
