@@ -167,12 +167,34 @@ def test_repeated_passages_across_documents(spark, monkeypatch):
     assert dict(found) == {doc_id: held for doc_id, held in wanted.items() if held}
 
 
+def test_passages_that_end_in_words_many_documents_share(spark):
+    draw = random.Random(10)
+    own = lambda n: [f"u{draw.random()}" for _ in range(n)]
+    common = own(48)
+    docs = [(k, " ".join(own(20) + common + own(20))) for k in range(600)]
+    for n in range(2, 19):  # pairs that share 50 words: n of their own and the first of the common ones
+        begun = own(n)
+        docs += [(1000 + 10 * n + k, " ".join(own(9 + k) + begun + common[:50 - n] + own(30))) for k in range(2)]
+    found = defaultdict(set)
+    for row in repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        found[row.doc_id].update(range(row.start, row.start + row.n_words))
+    wanted = {doc_id: held for doc_id, held in repeated_words(docs).items() if held}
+    assert len(wanted) == 34 and dict(found) == wanted
+
+
+def test_repeated_passages_of_an_id_with_many_texts(spark):
+    draw = random.Random(11)
+    own = lambda n: [f"u{draw.random()}" for _ in range(n)]
+    passage = own(60)
+    docs = [(1, " ".join(own(100 * k) + passage + own(20))) for k in range(12)] + [(2, " ".join(passage))]
+    found = repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in found} == {(1, 100 * k, 60, 2) for k in range(12)} | {(2, 0, 60, 1)}
+
+
 def test_repeated_passages_of_whole_table(spark, sf_dir):
     docs = [tuple(row) for row in spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "text").collect()]
     wanted = {doc_id: held for doc_id, held in repeated_words(docs).items() if held}
     found = defaultdict(set)
     for row in queries.repeated_passages(spark, sf_dir).collect():
         found[row.doc_id].update(range(row.start, row.start + row.n_words))
-    assert found.keys() <= wanted.keys() and all(found[k] <= wanted[k] for k in found)
-    assert found.keys() == wanted.keys()
-    assert sum(map(len, found.values())) >= 0.999 * sum(map(len, wanted.values()))
+    assert found == wanted
