@@ -52,6 +52,15 @@ def test_contamination_equals_brute_force(spark, block_bytes):
             assert words[match.word:match.word + match.n_words] == item[match.item_word:match.item_word + match.n_words]
 
 
+def test_matches_with_every_item_and_place(spark):
+    words = lambda start, n: " ".join(f"w{k}" for k in range(start, start + n))
+    items = [("a", words(0, 12)), ("b", f"{words(0, 20)} x {words(5, 15)}"), ("c", "y " + words(3, 11))]
+    found = decontamination.find_contamination(spark.createDataFrame([(1, "z " + words(0, 20))], "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id string, text string")).first()
+    assert {tuple(match) for match in found.matches} == {("a", 0, 1, 12), ("b", 0, 1, 20), ("b", 21, 6, 15), ("c", 1, 4, 11)}
+    assert len(found.matches) == 4 and found.n_hit == 20
+
+
 def test_suffixes_are_in_order():
     draw = np.random.default_rng(4)
     words = draw.integers(0, 4, 3000) * (draw.random(3000) > 0.05)

@@ -37,12 +37,12 @@ class Passages:
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         self.numbers: dict[bytes, int] = {}
-        places: dict[tuple[int, ...], dict[str, int]] = defaultdict(dict)
+        places: dict[tuple[int, ...], set[tuple[str, int]]] = defaultdict(set)
         for item, text in items:
             words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in alphanumeric_words(text)]
             for at in range(max(1, len(words) - window + 1) if words else 0):
-                places[tuple(words[at:at + window])].setdefault(item, at)
-        self.places = [sorted(held.items()) for held in places.values()]
+                places[tuple(words[at:at + window])].add((item, at))
+        self.places = [sorted(held) for held in places.values()]
         self.widths = np.array([len(words) for words in places], np.int64)
         self.words = np.zeros((len(places), window), np.int64)
         for row, words in enumerate(places):
@@ -125,18 +125,19 @@ def search_shard(texts: list[bytes], passages: Passages) -> Iterator[tuple[int,
 
 
 def longest_matches(at: np.ndarray, which: np.ndarray, passages: Passages) -> list[dict]:
-    """Finds at consecutive words that are also consecutive in an item, as one match each."""
+    """Finds at consecutive words that are also consecutive in an item, as one match each, for
+    every item and place that has the passage."""
     matches, open_ = [], {}
     for word, row in zip(at.tolist(), which.tolist(), strict=True):
-        item, item_word = passages.places[row][0]
         width = int(passages.widths[row])
-        match = open_.get((item, item_word - word))
-        if match and match["word"] + match["n_words"] == word + width - 1:
-            match["n_words"] += 1
-        else:
-            match = {"item_id": item, "item_word": item_word, "word": word, "n_words": width}
-            open_[item, item_word - word] = match
-            matches.append(match)
+        for item, item_word in passages.places[row]:
+            match = open_.get((item, item_word - word))
+            if match and match["word"] + match["n_words"] == word + width - 1:
+                match["n_words"] += 1
+            else:
+                match = {"item_id": item, "item_word": item_word, "word": word, "n_words": width}
+                open_[item, item_word - word] = match
+                matches.append(match)
     return matches
 
 
@@ -166,8 +167,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A window is `window` consecutive words of an item; an item of fewer is one window. Words
     are runs of letters, digits and characters outside ASCII, A-Z in lower case. Adds
     n_words, n_hit (words inside a window's occurrence), items (ids of the items found, as
-    sorted strings), matches (longest verbatim matches; where items share a passage, with
-    the first) and contaminated. Null and empty texts have no words; items without id or
+    sorted strings), matches (longest verbatim matches, with every item and place in it that
+    has the passage) and contaminated. Null and empty texts have no words; items without id or
     words find nothing. Input columns with these names are replaced.
 
     The benchmark reaches the tasks in blocks of `block_bytes`, however large it is.
