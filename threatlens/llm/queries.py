@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import (decontamination, encoding, language, mixing, near_duplicates, repeats,
-                            token_counts, token_files, top_k, url_rules, warc)
+from threatlens.llm import (bpe, decontamination, encoding, language, mixing, near_duplicates, repeats,
+                            token_counts, token_files, top_k, url_rules, vector_codes, warc)
 from threatlens.session import run_folder
 from threatlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKENIZER_IDS = 50_257
+WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 URL_RULES = [url_rules.UrlRule("allow", "org"), url_rules.UrlRule("block", "example.org", "/es/"),
              url_rules.UrlRule("block", "example.org", "/en/1"), url_rules.UrlRule("allow", "com", "/fr/"),
@@ -93,3 +94,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train_on_sample(docs.where(~F.coalesce(held_out, F.lit(False))))
     return (language.identify_languages(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as sixteen codes of learnt codebooks, with its error and that of its label."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    codes, books = vector_codes.code_vectors(rows)
+    digest = F.sha2(F.lit(books.text() if books else "").cast("binary"), 256)
+    return codes.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as hashes."""
+    path = encoding.tokenizer_file(WORD_TOKENIZER)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = bpe.encode_texts(docs, path).select("doc_id", "n_tokens", "ids")
+    return (bpe.decode_ids(coded, path)
+            .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
