@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import AnyStr
 
-import numpy as np
-
 PUNCTUATION = ".,;:!?"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 800_000
 BATCH_BYTES = 1 << 20
 SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
@@ -72,9 +72,8 @@ class PieceEncoder:
         for pieces, held, places in zip(cut, values, open_, strict=True):
             for at in places:
                 held[at] = known[pieces[at]]
-        if len(known) > CACHED_PIECES:
-            for piece in added:
-                del known[piece]
+        for piece in added[len(added) - max(0, len(known) - CACHED_PIECES):]:
+            del known[piece]
         return values
 
     def _learn(self, new: set[str]) -> list[str]:
@@ -131,4 +130,7 @@ def safe_pieces(text: str) -> list[str]:
 
 def as_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, "<u4").tobytes()
+    row = array("I", ids)
+    if sys.byteorder == "big":
+        row.byteswap()
+    return row.tobytes()
