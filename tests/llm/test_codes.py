@@ -63,12 +63,13 @@ def test_ids_and_decoded_texts_equal_the_library(spark, small_dir, word_vocabula
     odd = ["", " ", "aaaa aaaaaaaaa", "ΑΣ İx", "é ́ ̈", "<|endoftext|>it's<|startoftext|> <|EndOfText|>|", "x\x1cy\x85z\tw\r\nv",
            "１２３ 4五", "😀🇩🇪", "中文 字符", "ab" * 20_000, None, "'re 're've", " q r"]
     table = spark.read.parquet(f"{small_dir}/documents.parquet").select("text").union(
-        spark.createDataFrame([(text,) for text in odd], "text string")).selectExpr("text", "1 AS IDS", "2 AS Decoded")
+        spark.createDataFrame([(text,) for text in odd], "text string")).selectExpr("text", "text AS source", "1 AS IDS", "2 AS Decoded")
     library = Tokenizer.from_file(word_vocabulary)
-    rows = bpe.decode_ids(bpe.encode_texts(table, word_vocabulary), word_vocabulary).collect()
-    assert len(rows) > len(odd)
+    together = bpe.encode_texts(table, word_vocabulary, decoded=True)
+    rows = bpe.decode_ids(together.drop("decoded"), word_vocabulary).collect()
+    assert len(rows) > len(odd) and together.exceptAll(table.sparkSession.createDataFrame(rows, together.schema)).isEmpty()
     for row in rows:
-        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        ids = library.encode(row.source or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 

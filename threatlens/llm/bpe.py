@@ -25,7 +25,7 @@ from threatlens.llm.encoding import as_bytes, byte_batches
 from threatlens.llm.frames import add_columns
 
 KNOWN_PIECES, KNOWN_WORDS = 300_000, 400_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES, ROWS = 2 << 20, 1000
 BETWEEN_WORDS, MERGED = -1, -2
 
 
@@ -151,22 +151,25 @@ def pair_encoder(path: str) -> PairEncoder:
     return PairEncoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """`docs` with n_tokens and ids (little-endian unsigned 32-bit integers) of whole texts.
+def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decoded: bool = False) -> DataFrame:
+    """`docs` with n_tokens and ids (little-endian unsigned 32-bit integers) in place of whole texts.
 
     `tokenizer` is the path of a vocabulary file, there on every machine. No special tokens are
-    added; their strings inside texts become their ids. A null text has no ids. Input columns
-    named n_tokens or ids are replaced.
+    added; their strings inside texts become their ids. A null text has no ids. With `decoded`,
+    the column of that name holds the text that the ids decode to. Input columns with the names
+    of new ones are replaced.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         encoder = pair_encoder(tokenizer)
-        for batch in batches:
-            ids: list[bytes] = []
-            for part in byte_batches(pc.fill_null(batch.column(text), "").to_pylist(), BATCH_BYTES):
-                ids += encoder.encode(part)
-            yield batch, [[len(held) // 4 for held in ids], ids]
-
-    return add_columns(docs, "n_tokens long, ids binary", encode)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch, ids = whole.slice(at, ROWS), []
+                for part in byte_batches(pc.fill_null(batch.column(text), "").to_pylist(), BATCH_BYTES):
+                    ids += encoder.encode(part)
+                texts = [[encoder.decode(np.frombuffer(held, "<u4").tolist()) for held in ids]] if decoded else []
+                yield batch, [[len(held) // 4 for held in ids], ids, *texts]
+
+    return add_columns(docs, "n_tokens long, ids binary" + ", decoded string" * decoded, encode, replaced=[text])
 
 
 def decode_ids(coded: DataFrame, tokenizer: str) -> DataFrame:

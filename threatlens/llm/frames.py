@@ -25,14 +25,15 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def add_columns(df: DataFrame, schema: str,
-                function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list]]]) -> DataFrame:
+                function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list]]],
+                replaced: Iterable[str] = ()) -> DataFrame:
     """`df` with the columns of `schema`, made in Python from whole Arrow batches.
 
     `function` yields each batch with one array or list per new column. An input column
-    that has the name of a new one is replaced by it.
+    that has the name of a new one is replaced by it; those in `replaced` are left out.
     """
     new = T.StructType.fromDDL(schema)
-    taken = {field.name.lower() for field in new}
+    taken = {name.lower() for name in (*new.names, *replaced)}
     kept = [field for field in df.schema if field.name.lower() not in taken]
     names, types = [field.name for field in kept], arrow_types(new)
 

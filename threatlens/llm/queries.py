@@ -108,7 +108,6 @@ def encoded_and_decoded_documents(spark: SparkSession, tables_dir: str) -> DataF
     """Token ids of every document, and the text that they decode to, as hashes."""
     path = encoding.tokenizer_file(WORD_TOKENIZER)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = bpe.encode_texts(docs, path).select("doc_id", "n_tokens", "ids")
-    return (bpe.decode_ids(coded, path)
+    return (bpe.encode_texts(docs, path, decoded=True)
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
