@@ -66,8 +66,12 @@ def model_json_text(text: Column) -> Column:
     text has a closed code fence, else the whole text; from the first ``{`` through the
     last ``}``. NULL when there is none or it is not a JSON object."""
     has_fence = text.rlike(FENCE)
-    block = F.when(has_fence, F.regexp_extract(text, FENCE, 1)).otherwise(text)
-    candidate = F.regexp_extract(block, r"(?s)(\{.*\})", 1)
+    return json_object_text(F.when(has_fence, F.regexp_extract(text, FENCE, 1)).otherwise(text))
+
+
+def json_object_text(text: Column) -> Column:
+    """From the first ``{`` of ``text`` through its last ``}``; NULL if that is no JSON object."""
+    candidate = F.regexp_extract(text, r"(?s)(\{.*\})", 1)
     parsed = F.try_parse_json(candidate)
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     return F.when((candidate != "") & parsed.isNotNull() & is_object, candidate)

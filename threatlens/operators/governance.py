@@ -52,12 +52,6 @@ def unmask_access(members: DataFrame, group: str, allow_list: str | None = None,
                              | F.col("user").isin(allowed)).alias("privileged")))
 
 
-def is_privileged(decisions: DataFrame, user: str) -> bool:
-    """Resolve one caller's decision to a Python boolean (a one-row lookup)."""
-    row = decisions.where(F.col("user") == F.lit(user)).select("privileged").limit(1).collect()
-    return bool(row and row[0]["privileged"])
-
-
 def governed_session(spark: SparkSession, load: Callable[[SparkSession, str], DataFrame], tier: str,
                      privileged: bool) -> SparkSession:
     """A new session holding only the tier's tables as temporary views, masks applied.

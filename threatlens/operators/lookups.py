@@ -36,12 +36,16 @@ def get_account_risk(keys: DataFrame, accounts: DataFrame, scores: DataFrame, pr
                     mask_score_col("risk_score", privileged).alias("risk_score"), "risk_band", "top_signal"))
 
 
-def get_account_actions(keys: DataFrame, actions: DataFrame) -> DataFrame:
-    """Every action on each key, newest first within the key."""
+def actions_of_accounts(keys: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every action on each key, in no order."""
     return (actions.join(keys, actions.account_id == keys.key, "left_semi")
             .select("account_id", "action_id", "action_type", "reason_summary", "taken_by", "taken_at",
-                    "related_investigation_id")
-            .orderBy("account_id", F.col("taken_at").desc(), "action_id"))
+                    "related_investigation_id"))
+
+
+def get_account_actions(keys: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every action on each key, newest first within the key."""
+    return actions_of_accounts(keys, actions).orderBy("account_id", F.col("taken_at").desc(), "action_id")
 
 
 def _first_hit(keys: DataFrame, rows: DataFrame, id_col: str, match_cols: list[str]) -> DataFrame:

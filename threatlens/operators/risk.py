@@ -70,10 +70,6 @@ def score_bands(scores: DataFrame) -> DataFrame:
                          (band == F.col("risk_band")).alias("band_matches"))
 
 
-def with_risk_band(scores: DataFrame, col: str = "risk_score") -> DataFrame:
-    return scores.withColumn("risk_band", risk_band(F.col(col)))
-
-
 def risk_trend_by_month(scores: DataFrame) -> DataFrame:
     """Per calendar month: distinct scores, mean stored score, distinct accounts."""
     distinct = (scores.where(F.col("score_date").isNotNull())

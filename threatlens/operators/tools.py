@@ -44,7 +44,7 @@ def call_tool(name: str, keys: DataFrame, t: ToolTables) -> DataFrame:
         out = lookups.get_account_risk(keys, t.accounts, t.scores, t.privileged)
         return out.select(F.col("account_id").alias("key"), *out.columns)
     if name == "get_account_actions":
-        out = lookups.get_account_actions(keys, t.actions)
+        out = lookups.actions_of_accounts(keys, t.actions)
         return out.select(F.col("account_id").alias("key"), *out.columns)
     if name == "pivot_indicator":
         return lookups.pivot_indicator(keys, t.indicators, t.campaigns, t.actors, t.intel)

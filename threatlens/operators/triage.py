@@ -3,8 +3,8 @@
 The number of Spark jobs is constant in the number of incidents: every step is a
 join or aggregation over the whole batch, for any number of rules.
 
-Evidence for a tool is computed once per distinct key, serialized once per key, and
-then attached to every incident that planned that tool for that key.
+Recommendations name the lookups of their plan; :mod:`threatlens.operators.evidence`
+keeps what these find, once for each key.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.expressions import tokens_present, utc_day
 from threatlens.operators.runbook import NoRulesError, repair_plan
-from threatlens.operators.sequence import dense_sequence
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.session import ensure_checkpoint_dir
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
@@ -116,37 +115,6 @@ def planned_tools(steps: DataFrame) -> DataFrame:
     return tool_steps.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def tool_evidence(planned: DataFrame, t: ToolTables) -> DataFrame:
-    """(tool, arg, n_rows, rows_json) once per distinct planned key and tool. Rows are
-    sorted within a key so the JSON is deterministic."""
-    parts = []
-    for tool in TOOLS:
-        keys = planned.where((F.col("tool") == tool) & F.col("arg").isNotNull()).select(F.col("arg").alias("key"))
-        out = call_tool(tool, keys, t)
-        row = F.struct(*[F.col(c) for c in out.columns if c != "key"])
-        parts.append(out.groupBy("key").agg(F.array_sort(F.collect_list(row)).alias("rows"))
-                     .select(F.lit(tool).alias("tool"), F.col("key").alias("arg"),
-                             F.size("rows").cast("long").alias("n_rows"),
-                             F.to_json("rows", {"ignoreNullFields": "false"}).alias("rows_json")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def gather_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
-    """Per (incident, planned tool): its argument, row count (0 when nothing was found
-    or the argument is NULL) and rows as JSON (``[]`` when empty)."""
-    # Read once per tool and once more to attach results: pin it.
-    ensure_checkpoint_dir(steps.sparkSession)
-    planned = planned_tools(steps).checkpoint()
-    ev = tool_evidence(planned, t)
-    return (planned.join(ev, ["tool", "arg"], "left")
-            .select("incident_id", "tool", "step", "arg",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                    F.coalesce("rows_json", F.lit("[]")).alias("rows_json")))
-
-
 def count_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
     """Per (incident, planned tool): its argument and how many rows the tool has for it."""
     ensure_checkpoint_dir(steps.sparkSession)
@@ -162,45 +130,11 @@ def count_evidence(steps: DataFrame, t: ToolTables) -> DataFrame:
 
 
 def evidence_keys(steps: DataFrame) -> DataFrame:
-    """Per incident, the distinct (tool, lookup_key) pairs that its plan looks up."""
-    key = F.struct(F.col("tool"), F.col("arg").alias("lookup_key"))
-    return planned_tools(steps).where(F.col("arg").isNotNull()).groupBy("incident_id").agg(F.collect_set(key).alias("evidence_keys"))
-
-
-def evidence_by_key(steps: DataFrame, t: ToolTables) -> DataFrame:
-    """The rows of each planned (tool, lookup_key), once however many incidents plan it.
-
-    `row_no` counts from 0 per key: the accounts with most hits first, ties by account. A key
-    without rows has one row with found false.
-    """
-    keys = (steps.where(F.col("action").isin(*TOOLS))
-            .select(F.col("action").alias("tool"), tool_arg(F.col("args"), F.col("action")).alias("lookup_key"))
-            .where(F.col("lookup_key").isNotNull()).distinct())
-    details = {"account_id": "string", "campaign_id": "string", "family": "string", "risk_band": "string", "hits": "long"}
-    found = None
-    for tool in TOOLS:
-        out = call_tool(tool, keys.where(F.col("tool") == tool).select("lookup_key"), t)
-        part = out.select(F.lit(tool).alias("tool"), F.col("key").alias("lookup_key"), *(
-            (F.col(name) if name in out.columns else F.lit(None)).cast(kind).alias(name) for name, kind in details.items()))
-        found = part if found is None else found.unionByName(part)
-    order = [F.col("tool"), F.col("lookup_key"), F.col("hits").desc_nulls_last(), F.col("account_id").asc_nulls_last()]
-    numbered = dense_sequence(found, order, start=0, col="place")  # one key can have rows for a large share of accounts
-    first = numbered.groupBy("tool", "lookup_key").agg(F.min("place").alias("first"))
-    rows = numbered.join(first, ["tool", "lookup_key"]).withColumn("row_no", F.col("place") - F.col("first"))
-    return (keys.join(rows, ["tool", "lookup_key"], "left")
-            .select("tool", "lookup_key", F.col("row_no").isNotNull().alias("found"), "row_no", *details))
-
-
-def evidence_objects(evidence: DataFrame) -> DataFrame:
-    """Per incident, the evidence JSON object keyed by tool in plan order. An incident
-    has at most one entry per tool, so the per-incident list is bounded by the number
-    of tools. Tool names are fixed identifiers, so they need no JSON escaping."""
-    entry = F.struct("step", "tool", "rows_json")
-    grouped = evidence.groupBy("incident_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
-    body = F.array_join(F.transform("entries", lambda e: F.concat(F.lit('"'), e["tool"], F.lit('":'),
-                                                                   e["rows_json"])), ",")
-    return grouped.select("incident_id", F.concat(F.lit("{"), body, F.lit("}")).alias("evidence"),
-                          F.array_sort(F.transform("entries", lambda e: e["tool"])).alias("evidence_tools"))
+    """Per incident, the (tool, lookup_key) pairs of its plan in order, once for each tool."""
+    entry = F.struct("step", "tool", F.col("arg").alias("lookup_key"))
+    return (planned_tools(steps).groupBy("incident_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+            .select("incident_id", F.transform("entries", lambda e: F.struct(e["tool"].alias("tool"), e["lookup_key"].alias("lookup_key")))
+                    .alias("evidence_keys")))
 
 
 def recommended_plays(steps: DataFrame) -> DataFrame:
@@ -215,18 +149,16 @@ def recommended_plays(steps: DataFrame) -> DataFrame:
             .where(F.col("recommended_play").isNotNull() & (F.col("recommended_play") != "")))
 
 
-def recommend(steps: DataFrame, evidence: DataFrame, run_id: str, recommended_by: str,
-              recommended_at: Column) -> DataFrame:
+def recommend(steps: DataFrame, run_id: str, recommended_by: str, recommended_at: Column) -> DataFrame:
     """One recommendation per incident whose last ``recommend_action`` has a play.
     The id is a digest of run, incident and rule, so a replayed run gives the same ids.
-    Nothing is executed."""
-    last = recommended_plays(steps)
-    objs = evidence_objects(evidence)
+    ``evidence_keys`` are the plan's lookups; nothing is executed."""
     rec_id = F.sha2(F.concat_ws("|", F.lit(run_id), F.col("incident_id"), F.col("matched_rule_id")), 256)
-    return (last.join(objs, "incident_id", "left")
+    none = F.array().cast("array<struct<tool:string,lookup_key:string>>")
+    return (recommended_plays(steps).join(evidence_keys(steps), "incident_id", "left")
+            .withColumn("evidence_keys", F.coalesce("evidence_keys", none))
             .select(rec_id.alias("recommendation_id"), "incident_id", "matched_rule_id", "recommended_play",
-                    "rationale", F.coalesce("evidence", F.lit("{}")).alias("evidence"),
-                    F.coalesce("evidence_tools", F.array().cast("array<string>")).alias("evidence_tools"),
+                    "rationale", "evidence_keys", F.array_sort("evidence_keys.tool").alias("evidence_tools"),
                     recommended_at.alias("recommended_at"), F.lit(recommended_by).alias("recommended_by")))
 
 
@@ -358,13 +290,15 @@ def rule_drift(incidents: DataFrame, rules: DataFrame, threshold: float = 0.8) -
 
 def latest_recommendation(recs: DataFrame) -> DataFrame:
     """Newest recommendation per incident (NULL times last, ties by highest id);
-    evidence that is missing or not a JSON object reads as ``{}``."""
+    evidence that is missing or not a JSON object reads as ``{}``, if there is such a column."""
     w = Window.partitionBy("incident_id").orderBy(F.col("recommended_at").desc_nulls_last(),
                                                   F.col("recommendation_id").desc())
+    newest = recs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    if "evidence" not in recs.columns:
+        return newest
     v = F.try_parse_json(F.col("evidence"))
     is_obj = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
-    return (recs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-            .withColumn("evidence", F.when(is_obj, F.col("evidence")).otherwise(F.lit("{}"))))
+    return newest.withColumn("evidence", F.when(is_obj, F.col("evidence")).otherwise(F.lit("{}")))
 
 
 def triage_feed(recs: DataFrame, k: int = 100) -> DataFrame:

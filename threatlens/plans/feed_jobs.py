@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from threatlens.operators import feed
-from threatlens.session import run_folder
-from threatlens.sources.sinks import as_text_columns, export_table, save_table, table_dir
+from threatlens.session import run_folder, run_together
+from threatlens.sources.sinks import as_text_columns, exists, export_table, save_table, table_dir
 from threatlens.sources.tables import Tables, load_typed_csv
 from threatlens.vocab import FAMILY_TAGS, FEED_SNAPSHOT_DATE
 
@@ -26,11 +26,12 @@ cand AS (
   SELECT p.md5_hash, p.sha256_hash, p.file_type, p.signature, NULL, position, 2, sub, url FROM (
     SELECT url, position, unnest(payloads) AS p, unnest(range(len(payloads))) AS sub FROM feed_urls)),
 raw AS (
-  SELECT 'url' AS indicator_type, url AS indicator, host, url_status, threat, tags, date_added,
+  SELECT 'url' AS indicator_type, url AS indicator, host, url_status, threat, coalesce(tags, []) AS tags, date_added,
     CAST(NULL AS VARCHAR) AS signature, CAST(NULL AS VARCHAR) AS file_type, CAST(NULL AS VARCHAR) AS linked_url,
     urlhaus_reference AS source_ref, position, 0 AS source_rank, 0 AS sub FROM feed_urls
   UNION ALL
-  SELECT * FROM (SELECT DISTINCT ON (host) 'host', host, host, NULL, threat, tags, date_added, NULL, NULL, NULL, NULL,
+  SELECT * FROM (SELECT DISTINCT ON (host) 'host', host, host, NULL, threat, coalesce(tags, []), date_added, NULL, NULL,
+    NULL, NULL,
     position, 0, 1 FROM feed_urls WHERE host IS NOT NULL AND host <> '' ORDER BY host, position, id)
   UNION ALL
   SELECT * FROM (SELECT DISTINCT ON (md5_hash) 'md5', md5_hash, NULL, NULL, NULL, CAST(NULL AS VARCHAR[]),
@@ -160,8 +161,9 @@ def ingest_feed(spark: SparkSession, tables: Tables, target: str, snapshot: str
     """Append the normalized feed to ``indicators`` and ``indicator_intel`` under
     ``target``. The new rows land in their own ``source=<snapshot>`` folders and ids
     continue after the existing rows only, so re-running after a stop replaces the
-    snapshot's rows instead of adding a second copy."""
-    flat = feed.flatten_feed(tables.feed_urls, tables.feed_payloads)
+    snapshot's rows instead of adding a second copy. The existing rows are copied there by the
+    first snapshot alone."""
+    flat = spark.read.parquet(save_table(feed.flatten_feed(tables.feed_urls, tables.feed_payloads), target, f"_flat_feed_{snapshot}"))
     new_campaigns = feed.family_campaigns(flat, tables.campaigns)
     campaigns = tables.campaigns.unionByName(new_campaigns)
     save_table(campaigns, target, "campaigns")
@@ -170,12 +172,10 @@ def ingest_feed(spark: SparkSession, tables: Tables, target: str, snapshot: str
     staged = f"{target}/_staged_feed_rows_{snapshot}"
     rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    base_cols = tables.indicators.columns
-    tables.indicators.write.mode("overwrite").parquet(f"{table_dir(target, 'indicators')}/source=base")
-    rows.select(*base_cols).write.mode("overwrite").parquet(f"{table_dir(target, 'indicators')}/source={snapshot}")
-    tables.indicator_intel.write.mode("overwrite").parquet(f"{table_dir(target, 'indicator_intel')}/source=base")
-    feed.feed_to_intel(rows).write.mode("overwrite").parquet(
-        f"{table_dir(target, 'indicator_intel')}/source={snapshot}")
+    added = {"indicators": rows.select(*tables.indicators.columns), "indicator_intel": feed.feed_to_intel(rows)}
+    writes = [(part, f"{table_dir(target, name)}/source={snapshot}") for name, part in added.items()]
+    writes += [(tables.get(name), base) for name in added if not exists(spark, base := f"{table_dir(target, name)}/source=base")]
+    run_together([lambda part=part, path=path: part.write.mode("overwrite").parquet(path) for part, path in writes])
     return {"indicators": spark.read.parquet(f"{table_dir(target, 'indicators')}/source={snapshot}"),
             "indicator_intel": spark.read.parquet(f"{table_dir(target, 'indicator_intel')}/source={snapshot}"),
             "campaigns": campaigns}

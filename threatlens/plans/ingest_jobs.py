@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatlens.operators.governance import tag_columns
-from threatlens.session import run_folder
+from threatlens.session import run_folder, run_together
 from threatlens.sources.schemas import BASE_TABLES
 from threatlens.sources.sinks import create_sinks, save_table, table_dir
 from threatlens.sources.tables import declared_schema, load_typed_csv, read_feed_jsonl, read_table
@@ -19,8 +19,8 @@ def ingest_tables(spark: SparkSession, tables_dir: str, target: str) -> DataFram
     dropped or reordered), tag the classified columns, write it under ``target``
     replacing any earlier copy, and create the empty sinks. Returns (table_name,
     row_count) counted on the written tables."""
-    for name in BASE_TABLES:
-        save_table(tag_columns(read_table(spark, tables_dir, name), name), target, name)
+    run_together([lambda name=name: save_table(tag_columns(read_table(spark, tables_dir, name), name), target, name)
+                  for name in BASE_TABLES])
     create_sinks(spark, target)
     counts = [spark.read.parquet(table_dir(target, name)).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in BASE_TABLES]

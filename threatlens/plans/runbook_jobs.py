@@ -162,25 +162,6 @@ def model_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.model_column(inv, prompt, models.VocabularyModel(), keep=["investigation_id"])
 
 
-def features_from_model(investigations: DataFrame, model: models.Model) -> DataFrame:
-    """Features from model responses, parsed against the feature schema and cleaned to
-    the vocabularies; unparsable responses give empty features."""
-    prompt = F.concat(F.lit(models.FEATURE_PROMPT), runbook.notes_text(investigations))
-    keep = ["investigation_id", "related_account_id", "title", "severity"]
-    raw = models.model_column(investigations, prompt, model, keep=keep)
-    parsed = F.from_json(model_json_text(F.col("response")), models.FEATURE_SCHEMA)
-    from threatlens.vocab import SYMPTOMS, TOOLS
-
-    def clean(field: str, vocab: list[str]) -> Column:
-        arr = F.coalesce(parsed[field], F.array().cast("array<string>"))
-        return F.array_sort(F.array_distinct(F.filter(arr, lambda x: x.isin(*vocab))))
-
-    return raw.select(*keep, clean("symptoms", SYMPTOMS).alias("symptoms"),
-                      clean("investigative_steps", TOOLS).alias("investigative_steps"),
-                      clean("containment_actions", PLAYS).alias("containment_actions"),
-                      parsed["outcome"].alias("outcome"))
-
-
 # ---------------------------------------------------------------- reference SQL
 
 def _vocab_list(words: list[str]) -> str:

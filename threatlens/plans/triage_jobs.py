@@ -1,7 +1,7 @@
 """Triage jobs: work the incident queue against the approved runbook and score it.
 
 ``run_triage`` is the scheduled job. It selects the batch once, matches it, resolves
-plans, gathers evidence with one join per tool, and writes the recommendations and
+plans, looks up the evidence that is not stored yet, and writes the recommendations and
 the incidents' new statuses as one run folder each, keyed by the run id, so a
 replayed run replaces its own output instead of adding to it.
 """
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.masks import mask_accounts, mask_scores
 from threatlens.operators import agent, lookups, risk, runbook, triage
+from threatlens.operators.evidence import EvidenceStore
 from threatlens.operators.tools import ToolTables
 from threatlens.plans import runbook_jobs
-from threatlens.session import ensure_checkpoint_dir, run_folder
-from threatlens.sources.sinks import append_run, save_table, table_dir
+from threatlens.session import ensure_checkpoint_dir, run_folder, run_together
+from threatlens.sources.sinks import append_run, table_dir
 from threatlens.sources.tables import Tables, read_table
-from threatlens.vocab import EVIDENCE_TOOL_ORDER, PLAYBOOK, SYMPTOMS
+from threatlens.vocab import EVIDENCE_TOOL_ORDER, PLAYBOOK, PLAYS, SYMPTOMS
 
 RUNNER = "triage-runner"
 RUN_AT = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -33,7 +34,7 @@ class TriageRun:
     batch: DataFrame
     matches: DataFrame
     steps: DataFrame
-    evidence: DataFrame
+    evidence: EvidenceStore | None
     recommendations: DataFrame
     statuses: DataFrame
 
@@ -47,30 +48,36 @@ def tool_tables(t: Tables, privileged: bool = False) -> ToolTables:
 
 def run_triage(incidents: DataFrame, rules: DataFrame, tools: ToolTables, run_id: str,
                recommended_by: str = RUNNER, recommended_at: Column | None = None, k: int | None = None,
-               target: str | None = None) -> TriageRun:
+               target: str | None = None, require: bool = True) -> TriageRun:
     """Triage the new incidents (the oldest ``k``, or all) against the approved rules.
 
     With ``target``, recommendations go to ``triage_recommendations/run_id=<id>`` and
-    statuses to ``incident_outcomes/run_id=<id>``; both are read back. Raises
-    :class:`~threatlens.operators.runbook.NoRulesError` when no rule is approved.
+    statuses to ``incident_outcomes/run_id=<id>``; both are read back, and the evidence is
+    stored under it too. Without, nothing is written or looked up. Raises
+    :class:`~threatlens.operators.runbook.NoRulesError` when no rule is approved, unless
+    ``require`` is false: then no incident is covered.
     """
     spark = incidents.sparkSession
     ensure_checkpoint_dir(spark)
-    approved = triage.require_rules(rules.where(F.col("status") == "approved")).checkpoint()
+    approved = rules.where(F.col("status") == "approved").checkpoint()
+    if require:
+        triage.require_rules(approved)
     batch = triage.next_incident_batch(incidents, k).checkpoint()
     matches = triage.match_incidents(batch, approved).checkpoint()
     steps = triage.resolve_steps(matches, batch, approved).checkpoint()
-    evidence = triage.gather_evidence(steps, tools)
     at = recommended_at if recommended_at is not None else F.current_timestamp()
-    recs = triage.recommend(steps, evidence, run_id, recommended_by, at)
+    recs = triage.recommend(steps, run_id, recommended_by, at)
     recs = (recs.join(batch.select("incident_id", "account_id", "indicator_value"), "incident_id")
             .select("recommendation_id", "incident_id", "account_id", "indicator_value", "matched_rule_id",
-                    "recommended_play", "rationale", "evidence", "evidence_tools", "recommended_at",
+                    "recommended_play", "rationale", "evidence_keys", "evidence_tools", "recommended_at",
                     "recommended_by"))
     statuses = triage.advance_incidents(batch, matches)
+    evidence = None
     if target is not None:
-        append_run(recs, target, "triage_recommendations", run_id)
-        append_run(statuses, target, "incident_outcomes", run_id)
+        evidence = EvidenceStore(spark, target)
+        run_together([lambda: evidence.add(steps, tools, run_id),
+                      lambda: append_run(recs, target, "triage_recommendations", run_id),
+                      lambda: append_run(statuses, target, "incident_outcomes", run_id)])
         recs = spark.read.parquet(f"{table_dir(target, 'triage_recommendations')}/run_id={run_id}")
         statuses = spark.read.parquet(f"{table_dir(target, 'incident_outcomes')}/run_id={run_id}")
     return TriageRun(run_id, batch, matches, steps, evidence, recs, statuses)
@@ -144,12 +151,7 @@ def gather_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evidence_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each lookup tool finds, stored once per key, and recommendations that name their keys."""
-    ctx = playbook_context(spark, tables_dir)
-    ensure_checkpoint_dir(spark)
-    steps = _planned_steps(ctx).checkpoint()
-    save_table(triage.recommended_plays(steps).join(triage.evidence_keys(steps), "incident_id", "left"),
-               ctx.target, "recommendations_by_key")
-    return spark.read.parquet(save_table(triage.evidence_by_key(steps, ctx.tools), ctx.target, "evidence_by_key"))
+    return _run(playbook_context(spark, tables_dir)).evidence.numbered()
 
 
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +164,9 @@ def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def triage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triage every new incident: recommendations and statuses are written per run."""
     run = _run(context(spark, tables_dir))
-    return run.recommendations.select("incident_id", "account_id", "indicator_value", "matched_rule_id",
-                                      "recommended_play", "rationale", "evidence", "recommended_by")
+    return run.evidence.with_json(run.recommendations).select(
+        "incident_id", "account_id", "indicator_value", "matched_rule_id", "recommended_play", "rationale", "evidence",
+        "recommended_by")
 
 
 def advance_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,14 +219,14 @@ def requeue_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _two_runs(ctx: Context) -> DataFrame:
-    """Recommendations of a run, then of a second run one hour later after the queue
-    is advanced by the first run and requeued."""
+    """Recommendations, with evidence, of a run and of a second run one hour later after the
+    queue is advanced by the first run and requeued."""
     first = _run(ctx, "run-1", RUN_AT)
     after = triage.apply_status(ctx.tables.incidents, first.statuses)
     snapshot = f"{ctx.target}/incidents_requeued"
     triage.requeue_incidents(after).write.mode("overwrite").parquet(snapshot)
     second = _run(ctx, "run-2", RUN_AT + dt.timedelta(hours=1), incidents=ctx.spark.read.parquet(snapshot))
-    return first.recommendations.unionByName(second.recommendations)
+    return second.evidence.with_json(first.recommendations.unionByName(second.recommendations))
 
 
 def latest_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +275,7 @@ def explode_evidence_rows(recs: DataFrame) -> DataFrame:
 def explode_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The evidence of one run's recommendations, flattened."""
     run = _run(context(spark, tables_dir))
-    return explode_evidence_rows(run.recommendations)
+    return explode_evidence_rows(run.evidence.with_json(run.recommendations))
 
 
 def data_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +318,11 @@ def agent_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agent.agent_triage(triage.next_incident_batch(t.incidents, None), tool_tables(t))
 
 
+def agent_chat_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triage agent scored from its chat log."""
+    return agent.review_chats(read_table(spark, tables_dir, "agent_chats"), read_table(spark, tables_dir, "incidents"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Rules RB-001 to RB-008 are the playbook scenarios in order, each with the playbook's
 # symptom set and plan; the review job rejects the last one.
@@ -460,3 +468,19 @@ EVIDENCE_BY_KEY_SQL = f"""WITH {match_ctes()}, {_TOOL_ROWS},
 SELECT k.tool, k.arg AS lookup_key, r.tool IS NOT NULL AS found, CASE WHEN r.tool IS NOT NULL THEN
     row_number() OVER (PARTITION BY k.tool, k.arg ORDER BY hits DESC NULLS LAST, account_id NULLS LAST) - 1 END AS row_no,
   account_id, campaign_id, family, risk_band, hits FROM k LEFT JOIN rows r ON r.tool = k.tool AND r.arg = k.arg"""
+
+AGENT_CHAT_REVIEW_SQL = f"""WITH m AS (SELECT DISTINCT * FROM agent_chats),
+  q AS (SELECT DISTINCT ON (chat_id) * FROM m WHERE role = 'user' ORDER BY chat_id, turn DESC, message_id DESC),
+  a AS (SELECT DISTINCT ON (chat_id) * FROM m WHERE role = 'assistant' ORDER BY chat_id, turn DESC, message_id DESC),
+  d AS (SELECT q.chat_id, CASE WHEN regexp_matches(q.content, 'INC-[0-9]+')
+      THEN regexp_extract(q.content, 'INC-[0-9]+') ELSE coalesce(trim(q.content, E' \\t\\n\\r'), '') END AS incident_ref,
+    regexp_extract(a.content, '(?s)\\{{.*\\}}') AS j FROM q LEFT JOIN a ON a.chat_id = q.chat_id AND a.turn > q.turn),
+  o AS (SELECT chat_id, incident_ref, CASE WHEN json_valid(j) THEN CAST(j AS JSON) END AS j FROM d),
+  r AS (SELECT chat_id, incident_ref, coalesce(j->>'$.rationale', '') AS rationale,
+    CASE WHEN j->>'$.recommended_play' IN ({", ".join(f"'{play}'" for play in PLAYS)}) THEN j->>'$.recommended_play' END AS play FROM o),
+  i AS (SELECT DISTINCT incident_id, e.play AS expected FROM incidents
+    LEFT JOIN (VALUES {EXPECTED_PLAYS_SQL}) e(scenario_label, play) USING (scenario_label))
+SELECT chat_id, incident_ref, r.play AS recommended_play, rationale, i.expected AS expected_play, CASE
+  WHEN i.incident_id IS NULL THEN 'not_found' WHEN r.play IS NULL THEN 'no_decision'
+  WHEN r.play = i.expected THEN 'correct' ELSE 'wrong' END AS outcome
+FROM r LEFT JOIN i ON i.incident_id = r.incident_ref"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -88,3 +90,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) or f"{root.rstrip('/')}/checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def run_together(jobs: Iterable[Callable[[], object]], threads: int = 4) -> None:
+    """Runs independent jobs from a few driver threads, so that short ones share the cluster.
+    The first error is raised after all have ended."""
+    with ThreadPoolExecutor(threads) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()

@@ -17,6 +17,7 @@ _NESTED = {
     "ARRAY<STRING>": T.ArrayType(T.StringType()),
     "PAYLOADS": T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in
                                           ["md5_hash", "sha256_hash", "file_type", "signature"]])),
+    "LOOKUPS": T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in ["tool", "lookup_key"]])),
 }
 
 
@@ -87,7 +88,7 @@ SINK_SCHEMAS: dict[str, T.StructType] = {
         "enriched_by STRING, source STRING"),
     "triage_recommendations": _schema(
         "recommendation_id STRING, incident_id STRING, account_id STRING, indicator_value STRING, "
-        "matched_rule_id STRING, recommended_play STRING, rationale STRING, evidence STRING, "
+        "matched_rule_id STRING, recommended_play STRING, rationale STRING, evidence_keys LOOKUPS, "
         "recommended_at TIMESTAMP, recommended_by STRING"),
     "runbook_rules": _schema(
         "rule_id STRING, name STRING, scenario_hint STRING, symptom_pattern STRING, action_plan STRING, "

@@ -28,7 +28,7 @@ def save_table(df: DataFrame, target: str, name: str, partition_by: list[str] |
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,18 +40,12 @@ def create_sinks(spark: SparkSession, target: str) -> list[str]:
     made = []
     for name, schema in SINK_SCHEMAS.items():
         path = table_dir(target, name)
-        if not _exists(spark, path):
+        if not exists(spark, path):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
             made.append(name)
     return made
 
 
-def read_sink(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A sink table with its declared schema (run sub-folders are read as a column)."""
-    return spark.read.schema(SINK_SCHEMAS[name].add("run_id", T.StringType())).parquet(table_dir(target, name)) \
-        if name == "triage_recommendations" else spark.read.schema(SINK_SCHEMAS[name]).parquet(table_dir(target, name))
-
-
 def append_run(df: DataFrame, target: str, name: str, run_id: str) -> str:
     """Append ``df`` as run ``run_id`` of table ``name``. Re-running the same run id
     replaces that run's rows only, so a replay adds nothing."""
@@ -60,12 +54,6 @@ def append_run(df: DataFrame, target: str, name: str, run_id: str) -> str:
     return path
 
 
-def append_recommendations(recs: DataFrame, target: str, run_id: str) -> str:
-    """Recommendation rows of one triage run, stamped and written idempotently."""
-    cols = [f.name for f in SINK_SCHEMAS["triage_recommendations"].fields]
-    return append_run(recs.select(*cols), target, "triage_recommendations", run_id)
-
-
 def replace_runbook(rules: DataFrame, target: str) -> str:
     """Replace all rules, approved ones included, with ``rules``."""
     cols = [f.name for f in SINK_SCHEMAS["runbook_rules"].fields]
