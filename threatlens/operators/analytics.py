@@ -77,26 +77,61 @@ RELATIONSHIPS = [
 ]
 
 
-def join_related(child: DataFrame, parent: DataFrame, child_name: str, parent_name: str,
-                 parent_cols: list[str] | None = None) -> DataFrame:
-    """Left-join ``parent`` onto ``child`` along their declared link; no child row is
-    dropped, and since the parent key is unique none is repeated."""
-    links = [r for r in RELATIONSHIPS if r[0] == child_name and r[1] == parent_name]
-    if not links:
-        raise ValueError(f"no declared link from {child_name} to {parent_name}")
-    _, _, ccol, pcol = links[0]
-    cols = parent_cols or [c for c in parent.columns if c not in child.columns]
-    p = parent.select(F.col(pcol).alias("__pk"), *cols)
-    return child.join(p, child[ccol] == p["__pk"], "left").drop("__pk")
+def link_path(child: str, parent: str) -> list[tuple[str, str, str, str]]:
+    """The declared links that lead from one table to another; the fewest, if there are several ways."""
+    paths = [[link] for link in RELATIONSHIPS if link[0] == child]
+    while paths:
+        found = [path for path in paths if path[-1][1] == parent]
+        if found:
+            return found[0]
+        paths = [[*path, link] for path in paths for link in RELATIONSHIPS if link[0] == path[-1][1] and link not in path]
+    raise ValueError(f"no declared links lead from {child} to {parent}")
+
+
+def _joined(child: DataFrame, parents: dict[str, DataFrame], path: list[tuple[str, str, str, str]]) -> DataFrame:
+    """`child` left-joined along a path, with `_key<i>` and `_met<i>` for each link: the key that
+    was looked for, and whether a parent has it."""
+    key = F.col(path[0][2])
+    for at, (_, name, _, parent_key) in enumerate(path):
+        taken = {column.lower() for column in child.columns}
+        names = {column: f"{name}_{column}" if column.lower() in taken else column for column in parents[name].columns}
+        parent = parents[name].select(F.col(parent_key).alias(f"_parent{at}"), F.lit(True).alias(f"_met{at}"),
+                                      *(F.col(column).alias(new) for column, new in names.items()))
+        child = child.withColumn(f"_key{at}", key).join(parent, F.col(f"_key{at}") == F.col(f"_parent{at}"), "left").drop(f"_parent{at}")
+        key = F.col(names[path[at + 1][2]]) if at + 1 < len(path) else None
+    return child
+
+
+def join_related(child: DataFrame, parents: dict[str, DataFrame], child_name: str, parent_name: str) -> DataFrame:
+    """Left-join the tables that the declared links lead through from ``child_name`` to ``parent_name``.
+
+    ``parents`` has them by name. No child row is dropped, and since parent keys are unique none
+    is repeated. A column whose name is taken gets its table's name in front.
+    """
+    joined = _joined(child, parents, link_path(child_name, parent_name))
+    return joined.select([name for name in joined.columns if not name.startswith(("_key", "_met"))])
+
+
+def linked_rows(child: DataFrame, parents: dict[str, DataFrame], child_name: str, parent_name: str) -> DataFrame:
+    """`join_related` with `link_state` (linked, no_key or orphaned) and `missing_key` (the key at
+    which an orphaned row stops, with the column that holds it)."""
+    path = link_path(child_name, parent_name)
+    joined, state, missing = _joined(child, parents, path), F.lit("linked"), F.lit(None).cast("string")
+    for at in reversed(range(len(path))):
+        key, met = F.col(f"_key{at}"), F.col(f"_met{at}").isNotNull()
+        state = F.when(key.isNull(), "no_key").when(~met, "orphaned").otherwise(state)
+        missing = F.when(met, missing).when(key.isNotNull(), F.concat(F.lit(f"{path[at][2]}="), key))
+    kept = [name for name in joined.columns if not name.startswith(("_key", "_met"))]
+    return joined.select(*kept, state.alias("link_state"), missing.alias("missing_key"))
 
 
 def indicator_lineage(indicators: DataFrame, campaigns: DataFrame, actors: DataFrame) -> DataFrame:
     """Indicators denormalized along indicator to campaign to actor."""
     ind = indicators.select("indicator_id", "indicator_type", "indicator_value", "campaign_id")
-    with_camp = join_related(ind, campaigns, "indicators", "campaigns", ["campaign_name", "severity", "actor_id"])
-    with_actor = join_related(with_camp, actors, "campaigns", "threat_actors", ["actor_name"])
-    return with_actor.select("indicator_id", "indicator_type", "indicator_value", "campaign_id", "campaign_name",
-                             "severity", "actor_id", "actor_name")
+    parents = {"campaigns": campaigns.select("campaign_id", "campaign_name", "severity", "actor_id"),
+               "threat_actors": actors.select("actor_id", "actor_name")}
+    return join_related(ind, parents, "indicators", "threat_actors").select(
+        "indicator_id", "indicator_type", "indicator_value", "campaign_id", "campaign_name", "severity", "actor_id", "actor_name")
 
 
 def action_type_counts(actions: DataFrame) -> DataFrame:

@@ -66,10 +66,11 @@ def build_runbook_with_model(features: DataFrame, model: models.Model, target: s
     order = F.create_map(*(F.lit(x) for at, (name, *_) in enumerate(PLAYBOOK, 1) for x in (name, at)))
     rule = F.try_parse_json(model_json_text(F.col("raw_reply")))
     position = F.element_at(order, F.col("scenario_hint"))
+    common = F.map_filter("symptom_counts", lambda _, n: n * 2 >= F.col("evidence_count"))
     candidates = replied.select(
         position.alias("position"), F.format_string("RB-%03d", position).alias("rule_id"), "scenario_hint",
         *(F.try_variant_get(rule, f"$.{name}", "string").alias(name) for name in ("name", "rationale")),
-        F.array_join(F.map_keys("symptom_counts"), ",").alias("symptom_pattern"), "evidence_count",
+        F.array_join(F.array_sort(F.map_keys(common)), ",").alias("symptom_pattern"), "evidence_count",
         F.to_json(F.try_variant_get(rule, "$.action_plan", "variant")).alias("action_plan"))
     kept, dropped = runbook.accept_rules(candidates.checkpoint())
     names = candidates.select("rule_id", "scenario_hint")
