@@ -2,14 +2,17 @@
 feed helpers on edge cases, and dense numbering against a brute-force ranking.
 Feed rows built here are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from threatlens.operators import approx, classifier, feed
 from threatlens.operators.sequence import dense_sequence
-from threatlens.plans import estimates, runbook_jobs
+from threatlens.plans import estimates, model_jobs
 from threatlens.operators import models, runbook
+from threatlens.session import run_folder
 from threatlens.sources.tables import read_table
 
 
@@ -61,8 +64,8 @@ def test_classifier_held_out_accuracy(spark, sf_dir):
 def test_model_path_equals_default_features(spark, small_dir):
     inv = read_table(spark, small_dir, "investigations")
     default = sorted(tuple(r) for r in runbook.extract_features(inv).collect())
-    via_model = sorted(tuple(r) for r in runbook_jobs.features_from_model(inv, models.VocabularyModel()).collect())
-    assert via_model == default
+    written = model_jobs.extract_features_with_model(inv, models.VocabularyModel(), run_folder(spark, "features"))
+    assert sorted(tuple(r) for r in written.drop("raw_extract", "parsed").collect()) == default
 
 
 @pytest.mark.parametrize("sig,tags,expected", [
@@ -114,3 +117,17 @@ def test_feed_ingest_rerun_adds_no_copy_and_ids_are_new(spark, small_dir, tmp_pa
     existing = {r["indicator_id"] for r in t.indicators.select("indicator_id").collect()}
     assert not existing & {r["indicator_id"] for r in first}
     assert spark.read.parquet(f"{tmp_path}/indicators").count() == t.indicators.count() + len(first)
+
+
+def test_verdict_rows_of_new_indicators(spark):
+    schema = ("indicator_id STRING, indicator_value STRING, raw_type STRING, host STRING, url_status STRING, threat STRING, "
+              "tags ARRAY<STRING>, family STRING, file_type STRING, source_ref STRING, linked_url STRING, added_date DATE")
+    day = dt.date(2026, 3, 1)
+    rows = [("I1", "http://a.example/x", "url", "a.example", "online", "malware", ["elf", "mozi"], "Mozi", None, "ref", None, day),
+            ("I2", "b.example", "host", "", None, "malware", [], "Generic", None, None, None, day),
+            ("I3", "0f", "md5", None, None, None, None, "Mirai", "exe", None, "http://a.example/x", day)]
+    found = [tuple(row) for row in feed.feed_to_intel(spark.createDataFrame(rows, schema)).orderBy("indicator_id").collect()]
+    assert found == [
+        ("I1", "http://a.example/x", "url", "a.example", "online", "malware", "elf;mozi", "Mozi", None, None, None, "ref", "2026-03-01"),
+        ("I2", "b.example", "host", "b.example", None, "malware", "", "Generic", None, None, None, None, "2026-03-01"),
+        ("I3", "0f", "md5", None, None, None, None, "Mirai", "exe", "0f", None, "http://a.example/x", "2026-03-01")]

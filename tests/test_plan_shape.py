@@ -4,9 +4,11 @@ default paths, and the top-1-per-account window is limited before its shuffle.""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from threatlens.operators import triage
+from threatlens.operators import tools, triage
 from threatlens.plans import feed_jobs, reports, triage_jobs
+from threatlens.vocab import TOOLS
 
 BAD = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|MapInPandas")
 
@@ -32,7 +34,8 @@ def test_triage_steps_are_join_free_of_nested_loops(spark, small_dir):
     # Rules are scored for the distinct sets of symptoms, which are sent to the incidents: those do not move again.
     assert re.search(r"BroadcastHashJoin \[symptoms", physical(matches))
     steps = triage.resolve_steps(matches, batch, ctx.rules)
-    for df in (matches, steps, triage.gather_evidence(steps, ctx.tools)):
+    looked_up = [tools.call_tool(name, steps.select("incident_id"), ctx.tools) for name in TOOLS]
+    for df in (matches, steps, triage.recommend(steps, "r", "b", F.current_timestamp()), triage.count_evidence(steps, ctx.tools), *looked_up):
         assert not BAD.findall(physical(df))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from threatlens.operators import agent, lookups, runbook, tools, triage
 from threatlens.plans import runbook_jobs, triage_jobs
+from threatlens.session import run_folder
 from threatlens.sources.tables import Tables, read_table
-from threatlens.vocab import REDACTED
+from threatlens.vocab import REDACTED, SYMPTOMS
 
 INCIDENT_SCHEMA = ("incident_id STRING, created_at TIMESTAMP, narrative STRING, indicator_value STRING, "
                    "indicator_type STRING, account_id STRING, status STRING, scenario_label STRING")
@@ -64,7 +65,7 @@ def test_resolve_args(spark):
 @pytest.fixture(scope="module")
 def run(spark, ctx):
     return triage_jobs.run_triage(ctx.tables.incidents, ctx.rules, ctx.tools, "run-t", "triage-runner",
-                                  F.lit(dt.datetime(2026, 6, 1)).cast("timestamp"))
+                                  F.lit(dt.datetime(2026, 6, 1)).cast("timestamp"), target=run_folder(spark, "run-t"))
 
 
 def test_run_counts_add_up_and_accuracy_clears_the_gate(spark, ctx, run):
@@ -76,24 +77,42 @@ def test_run_counts_add_up_and_accuracy_clears_the_gate(spark, ctx, run):
 
 
 def test_evidence_is_the_same_key_by_key(spark, ctx, run):
-    ev = run.evidence.where(F.col("tool") == "blast_radius").orderBy("incident_id").limit(3).collect()
-    for row in ev:
-        keys = spark.createDataFrame([(row["arg"],)], "key STRING")
-        one = tools.call_tool("blast_radius", keys, ctx.tools).count()
-        assert one == row["n_rows"]
+    keys = run.evidence.numbered().where("tool = 'blast_radius' AND row_no = 0").orderBy("lookup_key").limit(3).collect()
+    assert len(keys) == 3
+    for row in keys:
+        one = tools.call_tool("blast_radius", spark.createDataFrame([(row["lookup_key"],)], "key STRING"), ctx.tools)
+        stored = run.evidence.rows("blast_radius").where(F.col("lookup_key") == row["lookup_key"])
+        assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in stored.select("lookup_key", *one.columns[1:]).collect())
 
 
 def test_evidence_json_holds_planned_tools_and_no_raw_values(spark, ctx, run):
-    recs = run.recommendations.collect()
+    recs = run.evidence.with_json(run.recommendations).collect()
+    assert len(recs) == run.recommendations.count() > 0
     names = {r["customer_name"] for r in ctx.tables.accounts.where("customer_name IS NOT NULL").collect()}
     for r in recs[:200]:
         ev = json.loads(r["evidence"])
         assert sorted(ev) == r["evidence_tools"]
         for row in ev.get("get_account_risk", []):
             assert row["customer_name"] == REDACTED and row["risk_score"] is None
+        hits = [row["hits"] for row in ev.get("blast_radius", [])]
+        assert hits == sorted(hits, reverse=True)
         assert not any(n in r["evidence"] for n in list(names)[:50] if len(n) > 3)
 
 
+def test_later_runs_look_up_only_new_keys(spark, ctx, tmp_path):
+    target, fixed = str(tmp_path), F.lit(dt.datetime(2026, 6, 1)).cast("timestamp")
+    queue = ctx.tables.incidents.where("status = 'new'")
+    half = queue.where("crc32(CAST(incident_id AS BINARY)) % 2 = 0")
+    for run_id, incidents_ in (("a", half), ("b", queue), ("b", queue)):  # the last is a replay
+        last = triage_jobs.run_triage(incidents_, ctx.rules, ctx.tools, run_id, recommended_at=fixed, target=target)
+    keys = [tuple(r) for r in last.evidence.keys().collect()]
+    assert len(keys) == len(set(keys))
+    whole = triage_jobs.run_triage(queue, ctx.rules, ctx.tools, "b", recommended_at=fixed, target=str(tmp_path / "whole"))
+    assert set(keys) == {tuple(r) for r in whole.evidence.keys().collect()}
+    read = lambda run: sorted(tuple(r) for r in run.evidence.with_json(run.recommendations).select("incident_id", "evidence").collect())
+    assert read(last) == read(whole)
+
+
 def test_replayed_run_gives_the_same_ids(spark, ctx, run):
     again = triage_jobs.run_triage(ctx.tables.incidents, ctx.rules, ctx.tools, "run-t", "triage-runner",
                                    F.lit(dt.datetime(2026, 6, 1)).cast("timestamp"))
@@ -246,8 +265,24 @@ def test_model_matching_keeps_only_approved_rule_ids(spark, ctx):
                 out.append("I am not sure.")
         return out
 
-    inc = incidents(spark, [("INC-1", "account takeover suspected"), ("INC-2", "bogus"), ("INC-3", "quiet"),
-                            ("INC-4", None)])
-    out = {r["incident_id"]: r["matched_rule_id"] for r in
-           triage.match_incidents_with_model(inc, ctx.rules, scripted_model).collect()}
-    assert out == {"INC-1": "RB-001", "INC-2": "NONE", "INC-3": "NONE", "INC-4": "NONE"}
+    inc = incidents(spark, [("INC-1", "account takeover suspected: mfa_fatigue"), ("INC-2", "bogus mfa_fatigue"),
+                            ("INC-3", "quiet geo_velocity"), ("INC-4", None), ("INC-5", "takeover by malware_callback"),
+                            ("INC-6", "takeover without symptoms")])
+    matched = triage.match_incidents_with_model(inc, triage.rule_symptoms(ctx.rules), scripted_model, run_folder(spark, "routing"))
+    out = {r["incident_id"]: (r["listed"], r["matched_rule_id"]) for r in matched.collect()}
+    # INC-5's model names a rule that was not shown to it.
+    assert out == {"INC-1": (1, "RB-001"), "INC-2": (1, "NONE"), "INC-3": (2, "NONE"), "INC-4": (0, "NONE"),
+                   "INC-5": (1, "NONE"), "INC-6": (0, "NONE")}
+
+
+def test_model_matching_with_thousands_of_rules(spark):
+    def first_rule(prompts):
+        """A stand-in model that names the first rule it is shown."""
+        return ['{"rule_id": "%s"}' % p.split("\n- ", 1)[1].split(":")[0] for p in prompts]
+
+    rules = spark.range(5000).select(F.format_string("R%05d", "id").alias("rule_id"), F.array(F.element_at(
+        F.array(*map(F.lit, SYMPTOMS)), (F.col("id") % len(SYMPTOMS) + 1).cast("int"))).alias("symptoms"))
+    inc = incidents(spark, [("INC-1", f"{SYMPTOMS[3]} and {SYMPTOMS[5]}"), ("INC-2", f"{SYMPTOMS[5]}, {SYMPTOMS[3]}")])
+    rows = triage.match_incidents_with_model(inc, rules, first_rule, run_folder(spark, "routing")).collect()
+    shown = sum(number % len(SYMPTOMS) in (3, 5) for number in range(5000))
+    assert {(r["incident_id"], r["listed"], r["matched_rule_id"]) for r in rows} == {("INC-1", shown, "R00003"), ("INC-2", shown, "R00003")}

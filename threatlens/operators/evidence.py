@@ -52,19 +52,29 @@ class EvidenceStore:
 
     def add(self, steps: DataFrame, tables: ToolTables, run_id: str) -> None:
         """Looks up what the steps plan and no other run has looked up."""
-        wanted = (planned_tools(steps).where(F.col("arg").isNotNull())
-                  .select("tool", F.col("arg").alias("lookup_key")).distinct())
+        self.look_up(planned_tools(steps).select("tool", F.col("arg").alias("lookup_key")), tables, run_id)
+
+    def look_up(self, calls: DataFrame, tables: ToolTables, run_id: str) -> None:
+        """Looks up those (tool, lookup_key) that no other run has looked up; NULL keys have no rows."""
+        wanted = calls.where(F.col("tool").isin(*TOOLS) & F.col("lookup_key").isNotNull()).select("tool", "lookup_key").distinct()
         if exists(self.spark, table_dir(self.target, "evidence_keys")):
             known = self._read("evidence_keys").where(F.col("run_id") != run_id)
             wanted = wanted.join(known, ["tool", "lookup_key"], "left_anti")
         new = self.spark.read.parquet(append_run(wanted, self.target, "evidence_keys", run_id))
         asked = {row.tool for row in new.select("tool").distinct().collect()}  # five tools at most
 
-        def look_up(tool: str) -> None:
+        def call(tool: str) -> None:
             found = call_tool(tool, new.where(F.col("tool") == tool).select("lookup_key"), tables)
             append_run(found.withColumnRenamed("key", "lookup_key"), self.target, f"evidence_{tool}", run_id)
 
-        run_together([lambda tool=tool: look_up(tool) for tool in TOOLS if tool in asked])
+        run_together([lambda tool=tool: call(tool) for tool in TOOLS if tool in asked])
+
+    def counts(self) -> DataFrame:
+        """(tool, lookup_key, n_rows) of the keys that have rows."""
+        counts = self.spark.createDataFrame([], "tool string, lookup_key string, n_rows long")
+        for tool in self.tools():
+            counts = counts.unionByName(self.rows(tool).groupBy(F.lit(tool).alias("tool"), "lookup_key").agg(F.count("*").alias("n_rows")))
+        return counts
 
     def numbered(self) -> DataFrame:
         """A row for each stored row: tool, lookup_key, found, row_no (from 0 for each key, in the
@@ -87,22 +97,26 @@ class EvidenceStore:
         return (self.keys().join(rows, ["tool", "lookup_key"], "left")
                 .select("tool", "lookup_key", F.col("row_no").isNotNull().alias("found"), "row_no", *DETAILS))
 
-    def with_json(self, recommendations: DataFrame) -> DataFrame:
-        """`recommendations` with `evidence`: a JSON object that holds, for each tool of the plan,
-        its rows for the incident in the tool's order ([] if it found none)."""
-        lists = None
+    def lists(self) -> DataFrame:
+        """(tool, lookup_key, n_rows, rows_json): the rows of each key that has any, as a JSON list
+        in the tool's order."""
+        lists = self.spark.createDataFrame([], "tool string, lookup_key string, n_rows long, rows_json string")
         for tool in self.tools():
             rows = self.rows(tool)
             first, second = tool_order(tool)
             row = F.to_json(F.struct(*(name for name in rows.columns if name != "lookup_key")), {"ignoreNullFields": "false"})
-            part = (rows.groupBy("lookup_key").agg(F.array_sort(F.collect_list(F.struct(first.alias("a"), second.alias("b"), row.alias("row")))).alias("rows"))
-                    .select(F.lit(tool).alias("tool"), "lookup_key", F.concat(F.lit("["), F.array_join("rows.row", ","), F.lit("]")).alias("found")))
-            lists = part if lists is None else lists.unionByName(part)
-        if lists is None:
-            return recommendations.withColumn("evidence", F.lit("{}"))
+            entries = F.array_sort(F.collect_list(F.struct(first.alias("a"), second.alias("b"), row.alias("row"))))
+            lists = lists.unionByName(rows.groupBy("lookup_key").agg(entries.alias("rows")).select(
+                F.lit(tool).alias("tool"), "lookup_key", F.size("rows").cast("long").alias("n_rows"),
+                F.concat(F.lit("["), F.array_join("rows.row", ","), F.lit("]")).alias("rows_json")))
+        return lists
+
+    def with_json(self, recommendations: DataFrame) -> DataFrame:
+        """`recommendations` with `evidence`: a JSON object that holds, for each tool of the plan,
+        its rows for the incident in the tool's order ([] if it found none)."""
         planned = recommendations.select("recommendation_id", F.posexplode("evidence_keys").alias("at", "k")).select("recommendation_id", "at", "k.*")
-        entry = F.struct("at", F.concat(F.lit('"'), "tool", F.lit('":'), F.coalesce("found", F.lit("[]"))).alias("text"))
-        objects = (planned.join(lists, ["tool", "lookup_key"], "left").groupBy("recommendation_id")
+        entry = F.struct("at", F.concat(F.lit('"'), "tool", F.lit('":'), F.coalesce("rows_json", F.lit("[]"))).alias("text"))
+        objects = (planned.join(self.lists(), ["tool", "lookup_key"], "left").groupBy("recommendation_id")
                    .agg(F.array_sort(F.collect_list(entry)).alias("entries"))  # a plan has five tools at most
                    .select("recommendation_id", F.concat(F.lit("{"), F.array_join("entries.text", ","), F.lit("}")).alias("evidence")))
         return recommendations.join(objects, "recommendation_id", "left").withColumn("evidence", F.coalesce("evidence", F.lit("{}")))

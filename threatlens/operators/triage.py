@@ -16,6 +16,7 @@ from threatlens.functions.expressions import tokens_present, utc_day
 from threatlens.operators.runbook import NoRulesError, repair_plan
 from threatlens.operators.tools import ToolTables, call_tool
 from threatlens.session import ensure_checkpoint_dir
+from threatlens.sources.sinks import save_table
 from threatlens.vocab import EXPECTED_PLAY, PLAYBOOK, SYMPTOMS, TOOLS
 
 NO_MATCH = "NONE"
@@ -312,23 +313,49 @@ def require_rules(rules: DataFrame) -> DataFrame:
     return rules
 
 
-MATCH_PROMPT = ("Pick the runbook rule that best fits the incident narrative, or NONE. Answer with a JSON "
-                "object {\"rule_id\": ...}.\nRules:\n")
+MATCH_PROMPT = ("Pick the runbook rule that best fits the incident narrative. Answer with a JSON object "
+                "{\"rule_id\": ...}.\nRules:\n")
 
 
-def match_incidents_with_model(batch: DataFrame, rules: DataFrame, model) -> DataFrame:
-    """Matching by a model reading the narrative only: one call per incident with the
-    approved rules listed in the prompt. The reply's ``rule_id`` is kept when it names
-    an approved rule; unparsable, unknown or missing answers become ``NONE``."""
+def listed_rules(batch: DataFrame, rules: DataFrame) -> DataFrame:
+    """(symptoms, listed): for each set of symptoms in ``batch``, the rules that share one with it.
+
+    ``rules`` has rule_id, symptoms and any columns that a rule's entry is to hold. Incidents with
+    the same symptoms share one list, which no incident has to carry.
+    """
+    sets = batch.select(F.array_sort(narrative_symptoms()).alias("symptoms")).distinct()
+    entry = F.struct("rule_id", *(name for name in rules.columns if name != "rule_id"))
+    wanted = rules.select("rule_id", entry.alias("rule"), F.explode(F.array_distinct("symptoms")).alias("symptom"))
+    return (sets.withColumn("symptom", F.explode("symptoms")).join(wanted, "symptom")
+            .select("symptoms", "rule_id", "rule").groupBy("symptoms", "rule_id").agg(F.any_value("rule").alias("rule"))
+            .groupBy("symptoms").agg(F.array_sort(F.collect_list("rule")).alias("listed")))
+
+
+def match_incidents_with_model(batch: DataFrame, rules: DataFrame, model, target: str) -> DataFrame:
+    """Matching by a model, which reads the narrative and the rules that share a symptom with it.
+
+    ``rules`` has rule_id and symptoms. The model is asked once per incident that has such rules,
+    and its replies are written to ``match_replies`` under ``target``. Returns incident_id, listed
+    (how many rules it was shown), the columns of the rule that it named, and matched_rule_id:
+    ``NONE``, with NULL columns, if none was listed, the reply is unreadable or names another rule.
+    """
     from threatlens.functions.expressions import json_field_text, model_json_text
     from threatlens.operators.models import model_column
 
-    listed = rule_symptoms(rules).select("rule_id", F.concat(F.lit("- "), "rule_id", F.lit(": "), F.array_join("symptoms", ", ")).alias("line"))
-    catalogue = listed.agg(F.array_join(F.array_sort(F.collect_list("line")), "\n")).first()[0]
-    prompt = F.concat(F.lit(f"{MATCH_PROMPT}{catalogue}\nNarrative:\n"), F.coalesce(F.col("narrative"), F.lit("")))
-    replies = model_column(batch.select("incident_id", "narrative"), prompt, model, keep=["incident_id"])
-    answers = replies.select("incident_id", json_field_text(model_json_text(F.col("response")), "rule_id").alias("rule_id"))
-    known = rules.select("rule_id", F.col("rule_id").alias("known")).distinct()
-    return (answers.join(known, "rule_id", "left")
-            .select("incident_id", F.coalesce("known", F.lit(NO_MATCH)).alias("matched_rule_id"),
-                    F.when(F.col("known").isNotNull(), 1.0).otherwise(0.0).alias("score")))
+    spark = batch.sparkSession
+    catalogue = spark.read.parquet(save_table(listed_rules(batch, rules), target, "listed_rules"))
+    incidents = batch.select("incident_id", "narrative", "indicator_type", F.array_sort(narrative_symptoms()).alias("symptoms"))
+    lines = F.transform("listed", lambda rule: F.concat(F.lit("- "), rule["rule_id"], F.lit(": "), F.array_join(rule["symptoms"], ", ")))
+    prompt = F.concat(F.lit(MATCH_PROMPT), F.array_join(lines, "\n"), F.lit("\nNarrative:\n"), F.col("narrative"))
+    replies = model_column(incidents.join(catalogue, "symptoms"), prompt, model, "reply", keep=["incident_id"])
+    replies = spark.read.parquet(save_table(replies, target, "match_replies"))
+    named = replies.select("incident_id", json_field_text(model_json_text(F.col("reply")), "rule_id").alias("rule_id"))
+    shown = catalogue.select(F.col("symptoms").alias("_set"), F.inline("listed")).withColumnRenamed("symptoms", "rule_symptoms")
+    sizes = catalogue.select(F.col("symptoms").alias("_set"), F.size("listed").cast("long").alias("listed"))
+    asked = incidents.select("incident_id", "symptoms").join(named, "incident_id", "left")
+    return (asked.join(sizes, F.col("symptoms") == F.col("_set"), "left").drop("_set")
+            .join(shown.withColumnRenamed("rule_id", "matched_rule_id"),
+                  (F.col("symptoms") == F.col("_set")) & (F.col("rule_id") == F.col("matched_rule_id")), "left")
+            .drop("_set", "rule_id", "symptoms", "rule_symptoms")
+            .withColumns({"matched_rule_id": F.coalesce("matched_rule_id", F.lit(NO_MATCH)),
+                          "listed": F.coalesce("listed", F.lit(0)).cast("long")}))
