@@ -1,5 +1,6 @@
 """WARC bundles, URL rules and the search for inner products."""
 
+import itertools
 import base64
 import hashlib
 
@@ -81,13 +82,37 @@ def test_listed_rules(spark, url, host, path, rule, verdict):
 def test_mined_rules_find_bad_combinations(spark):
     rows = [(f"http://{'pills' if k % 2 else 'books'}.net/{'buy' if k % 3 else 'read'}/{k}", k % 2 == 1 and k % 3 > 0) for k in range(600)]
     labelled = spark.createDataFrame([*rows, (None, True), ("http://x.net/", None)], "url string, bad boolean")
-    mined = url_rules.mine_rules(labelled, min_support=0.01, min_confidence=0.9)
+    mined = url_rules.mine_rules(labelled, min_pages=6, min_confidence=0.9)
     assert [row.tokens for row in mined.collect()] == [["host:pills", "path:buy"]]
     new = spark.createDataFrame([(1, "https://pills.net/buy/x"), (2, "https://pills.net/read"), (3, "https://books.net/buy")], "page_id long, url string")
     assert {row.page_id: row.verdict for row in url_rules.judge_urls(new, [], mined).collect()} == {1: "block", 2: "allow", 3: "allow"}
     assert url_rules.mine_rules(labelled.limit(0)).count() == 0
 
 
+def test_mined_rules_equal_brute_force(spark):
+    """All token combinations counted one by one; a rule can need four tokens, and enough pages."""
+    hosts, words = ["pills", "books"], ["aa", "bb", "cc"]
+    rows = []
+    for k in range(1600):
+        held = [word for at, word in enumerate(words) if k >> at & 1]
+        host = hosts[k >> 3 & 1]
+        bad = host == "pills" and len(held) == 3 or k % 16 == 1 and k < 300
+        rows.append((f"http://{host}.x/{'/'.join(held)}", bad))
+    tokens = {url: frozenset(["host:" + url.split("/")[2].split(".")[0], *("path:" + word for word in url.split("/")[3:] if word)]) for url, _ in rows}
+    counts = {}
+    for size in range(1, 5):
+        for combination in itertools.combinations(sorted(set().union(*tokens.values())), size):
+            held = [bad for url, bad in rows if tokens[url] >= set(combination)]
+            if sum(held) >= 19 and sum(held) / len(held) >= 0.15:
+                counts[combination] = sum(held) / len(held)
+    want = {combination for combination, confidence in counts.items()
+            if not any(set(part) < set(combination) and other >= confidence for part, other in counts.items())}
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    found = {tuple(row.tokens) for row in url_rules.mine_rules(labelled, min_pages=19, min_confidence=0.15).collect()}
+    assert found == want and max(map(len, found)) == 4
+    assert all(len(rule) != 1 or rule != ("path:aa",) for rule in url_rules.mine_rules(labelled, min_pages=2000).collect())
+
+
 @pytest.mark.parametrize("n, size", [(3, 4), (700, 8), (5000, 6)])
 def test_top_products_equal_brute_force(spark, n, size):
     draw = np.random.default_rng(n)

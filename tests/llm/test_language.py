@@ -53,3 +53,19 @@ def test_odd_texts(spark, model):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} >= {4}
     unfitted = language.train_on_sample(docs.withColumn("lang", docs["score"]).limit(0))
     assert {row.lang_pred for row in language.identify_languages(docs, unfitted).collect()} == {"und"}
+
+
+def test_long_runs_are_read_whole():
+    a, b = "的" * 9 + "甲乙丙丁" + "的" * 9, "的" * 9 + "子丑寅卯" + "的" * 9  # differ only in the middle
+    assert language.letter_words(a) != language.letter_words(b)
+    for text in (a, b, "x" * 50, "é" * 33 + " short Ünïcode"):
+        words = language.letter_words(text)
+        assert b"".join(words) == text.lower().replace(" ", "").encode() and max(map(len, words)) <= 16
+        assert all(word.decode() for word in words)
+
+
+def test_training_reads_whole_texts(spark):
+    late = "zz " * 3000
+    rows = [(1, late + "gelbe wiese " * 500, "de"), (2, late + "verde prado " * 500, "es")]
+    model = language.train_on_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [name for name, _ in language.Identifier(model)(["gelbe wiese gelbe", "verde prado verde"])] == ["de", "es"]

@@ -145,6 +145,15 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_keep_their_places(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "v w x y z"), (3, "v w x y z"), (4, "one two"), (4, "three four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(row.doc_id, row.component_id, row.kept) for row in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False), (4, 4, True)}
+    stay = sorted(tuple(row) for row in near_duplicates.drop_near_duplicates(docs).collect())
+    assert stay == [(1, "a b c d e"), (2, "v w x y z"), (4, "one two"), (4, "three four")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = {tuple(row) for row in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

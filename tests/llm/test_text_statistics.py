@@ -114,6 +114,14 @@ def test_small_sources_stop_at_their_limit(spark):
     assert (abs(sources.taken.sum() - sources.target.first()) <= 8).all()
 
 
+def test_sources_smaller_than_a_slot_meet_their_targets(spark):
+    rows = [(k, "w " * 20_000, "large") for k in range(30)] + [(100 + k, "w " * 12, f"s{k % 6}") for k in range(60)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=1200).toPandas()
+    for source, part in found.groupby("source"):
+        assert part.taken.sum() == pytest.approx(part.target.iloc[0], rel=0.02), source
+    assert (found.taken <= 3 * found["size"]).all()
+
+
 def test_mixed_rows_keep_their_columns(spark):
     rows = [(k, f"{k} " * 50, "ab"[k % 4 == 0], "x") for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")

@@ -8,6 +8,7 @@ texts that switch; a document has the language with the largest share over its w
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,23 +27,26 @@ KNOWN_WORDS = 500_000
 CHUNK_CHARACTERS = 1 << 20
 #: What is not a letter in ASCII becomes a space.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
+LONG_WORD = re.compile(rb"(?s).{1,%d}(?![\x80-\xBF])" % WORD_BYTES)  # does not end within a character
 
 
 def letter_words(text: str) -> list[bytes]:
-    """Runs of letters, in lower case; characters outside ASCII count as letters here."""
-    return text.lower().encode().translate(LETTERS).split()
+    """Runs of letters, in lower case; characters outside ASCII count as letters here.
 
+    Longer runs, such as sentences of scripts without spaces, are cut into words of 16 bytes at
+    most, between characters.
+    """
+    words = text.lower().encode().translate(LETTERS).split()
+    if max(map(len, words), default=0) <= WORD_BYTES:
+        return words
+    return [piece for word in words for piece in (LONG_WORD.findall(word) if len(word) > WORD_BYTES else [word])]
 
-def word_features(words: list[bytes]) -> np.ndarray:
-    """Buckets of the features of each word; 0 stands for none.
 
-    Of a word over 16 bytes, the middle gives no n-grams.
-    """
-    half = WORD_BYTES // 2
-    short = [word if len(word) <= WORD_BYTES else word[:half] + word[-half:] for word in words]
+def word_features(words: list[bytes]) -> np.ndarray:
+    """Buckets of the features of each word of 16 bytes at most; 0 stands for none."""
     letters = np.zeros((len(words), WORD_BYTES + 2), np.uint64)  # with a 0 at either end
-    letters[:, 1:-1] = np.array(short, f"S{WORD_BYTES}").view(np.uint8).reshape(len(words), WORD_BYTES)
-    size = np.fromiter(map(len, short), np.int64, len(short))
+    letters[:, 1:-1] = np.array(words, f"S{WORD_BYTES}").view(np.uint8).reshape(len(words), WORD_BYTES)
+    size = np.fromiter(map(len, words), np.int64, len(words))
     row = np.arange(len(words))
     codes = []
     for n in (2, 3, 4):
@@ -152,21 +156,18 @@ def _learn(model: LanguageModel, features: np.ndarray, labels: np.ndarray, squar
     model.change += rate * slope / np.sqrt(change_squares)
 
 
-def train_on_sample(labelled: DataFrame, per_language: int = 300, characters: int = 2000) -> LanguageModel:
+def train_on_sample(labelled: DataFrame, per_language: int = 250) -> LanguageModel:
     """Fits a model to a bounded sample of `labelled` (doc_id, text, lang).
 
-    The sample is `per_language` documents of each language, by a hash of their id, and an
-    excerpt of at most `characters` from a place in each that the hash gives. Rows with a
-    null in text or lang take no part. Without rows the model knows no language.
+    The sample is the whole texts of `per_language` documents of each language, chosen by a
+    hash of their id. Rows with a null in text or lang take no part. Without rows the model
+    knows no language.
     """
     rows = labelled.where("text is not null and lang is not null")
-    mix = F.xxhash64("doc_id")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("_mix", "doc_id"))
-    chosen = (rows.select("doc_id", "lang", mix.alias("_mix")).withColumn("_rank", rank)
+    chosen = (rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("_mix")).withColumn("_rank", rank)
               .where(F.col("_rank") <= per_language).select("doc_id").distinct())
-    start = F.pmod(mix, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi")  # `per_language` ids for each language
-              .select("doc_id", "lang", F.substring(F.col("text"), start, F.lit(characters)).alias("text")))
+    sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "lang", "text")  # `per_language` ids for each language
     found = sorted((row.doc_id is None, row.doc_id or 0, row.lang, row.text) for row in sample.collect())
     return fit_language_model([(language, text) for *_, language, text in found])
 

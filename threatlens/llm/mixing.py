@@ -5,11 +5,14 @@ ratio); the sources' target shares, laid end to end, cut the unit interval, and
 piece in which the point falls names the slot's source. Any stretch of the schedule then
 holds every source close to its share. A source's documents are shuffled and cut into
 blocks of as many words as a slot holds; its slots, in order, take its blocks, and start
-again when they run out.
+again when they run out. Sources whose target is only a few slots have a finer schedule of
+their own, with smaller slots.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from threatlens.llm.frames import written
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 SLOTS = 1 << 20
+LEAST_SLOTS = 500
 BINS = 4096
 MAX_REPEATS = 3
 
@@ -74,6 +78,25 @@ def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
             .select("slot", "source", (F.row_number().over(own) - 1).alias("turn")))
 
 
+def schedules(targets: DataFrame, slots: int) -> DataFrame:
+    """Rows (slot, source, turn, block) of one or more schedules of about `slots` slots each.
+
+    The first has slots of equal size for all sources. Those that would get fewer than
+    LEAST_SLOTS of them go to a next one, with slots of `block` words that suit them, and so on.
+    """
+    plan, rest = None, targets
+    while True:
+        total, mean = rest.agg(F.sum("target"), F.avg("target")).first()
+        if plan is not None and total is None:
+            return plan
+        block = max(1, math.ceil((total or 0) / slots))
+        enough = 0 if block == 1 else min(LEAST_SLOTS * block, mean)  # the largest source always has enough
+        served = rest.where(F.col("target") >= enough).select(F.col("source").alias("_served"))
+        part = schedule(rest, math.ceil(total or 0), block)
+        part = part.join(served, part["source"].eqNullSafe(served["_served"]), "left_semi").withColumn("block", F.lit(block))
+        plan, rest = part if plan is None else plan.union(part), rest.where(F.col("target") < enough)
+
+
 def lay_out(sizes: DataFrame, seed: int = 0, shelves: int = 1024) -> DataFrame:
     """`sizes` with `start`: the words before each document in its source's shuffled order;
     `place` tells apart documents that start together.
@@ -103,21 +126,25 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, sl
     target, taken (words, repeats counted) and copies (times that the block with the
     document's first word is taken). A null or empty text has size 0 and is never taken.
     Null is a source of its own. Rows that repeat an id are documents of their own.
-    Results depend on the rows and `seed` alone. `slots` bounds the schedule's length, and
+    Results depend on the rows and `seed` alone. `slots` bounds a schedule's length, and
     so how finely targets are met, not what is taken.
     """
     sizes = written(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "source",
                                 n_words(F.col("text")).alias("size")), "mix-sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    block = max(1, -(-total // slots))
     targets = written(source_targets(sizes, cycled_weight() if weight is None else weight, max_repeats), "mix-targets")
-    of = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    blocks = F.greatest(F.ceil(F.col("source_size") / F.lit(block)), F.lit(1))
-    plan = schedule(targets, total, block)
-    draws = (plan.join(of, plan["source"].eqNullSafe(of["_source"]))
-             .where(F.col("turn") < blocks * max_repeats)
-             .groupBy("_source", (F.col("turn") % blocks).alias("_block")).agg(F.count("*").alias("_draws")))
+    plan = written(schedules(targets, slots), "mix-schedule")
+    blocks = plan.groupBy(F.col("source").alias("_planned")).agg(F.max("block").alias("block"))
+    of = targets.join(blocks, targets["source"].eqNullSafe(blocks["_planned"]), "left").select(
+        F.col("source").alias("_source"), "source_size", "target", F.coalesce("block", F.greatest("source_size", F.lit(1))).alias("block"))
+    own = of.select("_source", "source_size")
+    n_blocks = F.greatest(F.ceil(F.col("source_size") / F.col("block")), F.lit(1))
+    draws = (plan.join(own, plan["source"].eqNullSafe(own["_source"]))
+             .where(F.col("turn") < n_blocks * max_repeats)
+             .groupBy("_source", (F.col("turn") % n_blocks).alias("_block")).agg(F.count("*").alias("_draws")))
     placed = lay_out(sizes, seed)
+    sized = of.select(F.col("_source").alias("_sized"), "block")
+    placed = placed.join(sized, placed["source"].eqNullSafe(sized["_sized"])).drop("_sized")
+    block = F.col("block")
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block)
     pieces = (placed.withColumn("_first", first).withColumn("_at", F.explode(F.sequence(first, last)))
               .withColumn("_words", F.least(F.col("start") + F.col("size"), (F.col("_at") + 1) * block)
@@ -126,7 +153,7 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, sl
              .groupBy("doc_id", "key", "source", "size", "start", "place")
              .agg(F.coalesce(F.sum(F.col("_words") * F.col("_draws")), F.lit(0)).alias("taken"),
                   F.coalesce(F.max(F.when((F.col("_at") == F.col("_first")) & (F.col("size") > 0), F.col("_draws"))), F.lit(0)).alias("copies")))
-    return taken.join(of, taken["source"].eqNullSafe(of["_source"])).drop("_source", "start", "place")
+    return taken.join(of, taken["source"].eqNullSafe(of["_source"])).drop("_source", "start", "place", "block")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

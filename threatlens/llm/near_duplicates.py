@@ -59,7 +59,7 @@ class MinHash:
 
 
 def sketches(docs: DataFrame, shingle_words: int, n_hashes: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, set_id, signature) for all rows of `docs`."""
+    """Rows (doc_id, text_key, n_shingles, set_id, signature) for all rows of `docs` (doc_id, text, text_key)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = MinHash(n_hashes)
         for batch in batches:
@@ -69,11 +69,11 @@ def sketches(docs: DataFrame, shingle_words: int, n_hashes: int) -> DataFrame:
                 sizes.append(len(shingles))
                 ids.append(set_name(shingles))
                 signatures.append(minima(shingles).tobytes() if len(shingles) else None)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                                   pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "set_id", "signature"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
+                                   pa.array(signatures, pa.binary())], names=["doc_id", "text_key", "n_shingles", "set_id", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, signature binary")
+    return docs.mapInArrow(sketch, f"doc_id {kind}, text_key long, n_shingles long, set_id binary, signature binary")
 
 
 def joined_members(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -158,20 +158,23 @@ def sets_alike(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarra
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id, kept), one for each row of `docs` (doc_id, text).
+    """Rows (doc_id, text_key, n_shingles, component_id, kept), one for each row of `docs` (doc_id, text).
 
     Documents are linked if their shingle sets' intersection is `percent` percent of the
     union or more; component_id is the smallest doc_id that links lead to, and that document
     is kept. Texts without words are linked with nothing. Rows that repeat a doc_id
-    each go by their own text. A row without id finds its equals' component, if they have one, and is
+    each go by their own text, which text_key, a hash, tells apart. A row without id finds its equals' component, if they have one, and is
     kept if not. doc_id has to be an integer.
     """
-    all_sketches = written(sketches(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words, bands * rows), "sketches")
+    all_sketches = written(sketches(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")),
+                                    shingle_words, bands * rows), "sketches")
     # a table of its own, so that Spark can split a class of many copies in the joins with it
-    classes = written(all_sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")), "set-owners")
-    owners = classes.select(F.col("set_id").alias("_set"), "node").where("node is not null")
-    nodes = written(all_sketches.join(owners, (F.col("set_id") == F.col("_set")) & (F.col("doc_id") == F.col("node")))
-                    .select("node", "set_id", "signature", "n_shingles"), "classes")
+    # a set is a node of its own, as one doc_id can be the smallest of several
+    classes = written(all_sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
+                      .withColumn("node", F.xxhash64("set_id")), "set-owners")
+    owners = classes.select(F.col("set_id").alias("_set"), "node", "owner").where("owner is not null")
+    nodes = written(all_sketches.join(owners, (F.col("set_id") == F.col("_set")) & (F.col("doc_id") == F.col("owner")))
+                    .select("node", "owner", "set_id", "signature", "n_shingles"), "classes")
 
     keys = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", 4 * rows * k + 1, 4 * rows)) for k in range(bands)))
     placed = nodes.select("node", F.explode(keys).alias("bucket"))
@@ -183,17 +186,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                          signatures_alike(percent / 100 - margin))
     families = written(connected_components(alike), "families").withColumnRenamed("component", "family")
 
-    related = families.join(nodes.select("node", "set_id", "n_shingles"), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(related, "node")
+    related = families.join(nodes.select("node", "owner", "set_id", "n_shingles"), "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("owner"), "text").join(related, "owner")
     weights = related.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     sets = _shingle_sets(texts, shingle_words).join(weights, "family")
     links = links_within(sets, "family", F.ceil(F.col("weight") / FAMILY_BLOCK), "shingles", sets_alike(percent))
-    components = connected_components(links)
+    components = connected_components(links).join(owners.select("node", "owner"), "node")
+    smallest = written(components.groupBy("component").agg(F.min("owner").alias("smallest")), "smallest-ids")
+    components = components.join(smallest, "component").select("node", "smallest")
 
-    return (all_sketches.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
+    return (all_sketches.select("doc_id", "text_key", "n_shingles", "set_id").join(classes, "set_id", "left")
             .join(components, "node", "left")
-            .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .withColumn("component_id", F.coalesce("smallest", "owner", "doc_id"))
+            .select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -212,6 +217,7 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """`docs` with one document of each group of near duplicates, whole rows repeated once."""
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return stay.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_key").alias("_of")).distinct()
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    stay = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_kept"]) & (keyed["_text"] == kept["_of"]), "left_semi")
+    return stay.dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -78,7 +78,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of each document, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

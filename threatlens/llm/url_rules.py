@@ -69,38 +69,35 @@ def url_tokens(url: Column) -> Column:
                                      pieces(names, "&", "query:")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.5,
-               max_tokens: int = 3) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = 50, min_confidence: float = 0.5) -> DataFrame:
     """Rules (rule_id, tokens, confidence, support) that tell bad URLs, from rows (url, bad).
 
-    A rule's tokens occur together with the bad label in `min_support` of all rows, and
-    `min_confidence` of the rows that hold them are bad. A rule is dropped if a part of
-    it is at least as confident. Rows with a null in either column are left out; without
-    any row there are no rules.
+    At least `min_pages` bad rows hold a rule's tokens, however large the table, and
+    `min_confidence` of all rows that hold them are bad. A rule is dropped if a part of it is at
+    least as confident. Rows with a null in either column are left out; without any row there
+    are no rules.
     """
+    tokens = url_tokens(F.col("url"))
     baskets = (labelled.where("url is not null and bad is not null")
-               .select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD)))
-                       .otherwise(url_tokens(F.col("url"))).alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules
-             .where((F.element_at("consequent", 1) == BAD) & (F.size("antecedent") <= max_tokens))
+               .select(F.when(F.col("bad"), F.array_append(tokens, F.lit(BAD))).otherwise(tokens).alias("items")))
+    support = min_pages / max(min_pages, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=support * (1 - 1e-9), minConfidence=min_confidence).fit(baskets)
+    rules = (model.associationRules.where(F.element_at("consequent", 1) == BAD)
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    # a rule has at most max_tokens tokens, so its parts are few and found by equality
-    parts = rules.select("tokens", "confidence", F.explode(_parts(F.col("tokens"), max_tokens)).alias("part"))
+    parts = rules.select("tokens", "confidence", F.explode(_parts(F.col("tokens"))).alias("part"))
     known = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
     needless = parts.join(known, "part").where("part_confidence >= confidence").select("tokens").distinct()
     return (rules.join(needless, "tokens", "left_anti")
             .withColumn("rule_id", F.xxhash64("tokens")).select("rule_id", "tokens", "confidence", "support"))
 
 
-def _parts(tokens: Column, max_tokens: int) -> Column:
-    """The real, non-empty subsets of a short array."""
+def _parts(tokens: Column) -> Column:
+    """The real, non-empty subsets of the tokens of a rule."""
     def chosen(mask: Column) -> Column:
         return F.filter(tokens, lambda token, at: F.floor(mask / F.pow(F.lit(2), at)) % 2 == 1)
 
-    masks = F.sequence(F.lit(1), F.lit(2 ** max_tokens - 1))
-    return F.filter(F.array_distinct(F.transform(masks, chosen)),
-                    lambda part: (F.size(part) > 0) & (F.size(part) < F.size(tokens)))
+    whole = F.pow(F.lit(2), F.size(tokens)).cast("long") - 1
+    return F.transform(F.filter(F.sequence(F.lit(1).cast("long"), whole), lambda mask: mask < whole), chosen)
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
