@@ -31,17 +31,16 @@ def whole_vector(vector: Column, scale: int = 256) -> Column:
 
 
 class ImpactIndex:
-    """Postings of a block of whole vectors, by component, in segments of falling impact."""
+    """Postings of a block of whole vectors in segments of falling impact, each a matrix that is 0
+    where the segment has no posting."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        size = np.abs(vectors)
-        level = np.frexp(size.astype(float))[1]  # 0 for 0, else 1 + the power of two below
+        level = np.frexp(np.abs(vectors).astype(float))[1]  # 0 for 0, else 1 + the power of two below
         self.segments, rest = [], (vectors.astype(float) ** 2).sum(1)
         for k in sorted(set(np.unique(level)) - {0}, reverse=True):
-            held = level == k
-            postings = [(d, rows := np.flatnonzero(held[:, d]), vectors[rows, d]) for d in np.flatnonzero(held.any(0))]
-            rest = rest - (np.where(held, vectors, 0).astype(float) ** 2).sum(1)
+            postings = np.where(level == k, vectors, 0)
+            rest = rest - (postings.astype(float) ** 2).sum(1)
             self.segments.append((postings, np.sqrt(np.maximum(rest, 0)) * (1 + 1e-9) + 1e-6))
 
     def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -51,10 +50,11 @@ class ImpactIndex:
         """
         n, open_ = len(self.vectors), np.arange(len(queries))
         length = np.sqrt((queries.astype(float) ** 2).sum(1)) * (1 + 1e-9)
-        scores = np.zeros((n, len(queries)), np.int64)
+        largest = float(np.abs(self.vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * self.vectors.shape[1]
+        kind = np.float64 if largest < 1 << 53 else np.int64  # floats hold whole numbers up to there exactly, and multiply faster
+        scores, factors = np.zeros((n, len(queries)), kind), queries.astype(kind)
         for at, (postings, rest) in enumerate(self.segments):
-            for d, rows, values in postings:
-                scores[rows] += values[:, None] * queries[open_, d]
+            scores += postings.astype(kind) @ factors[open_].T
             bound = rest[:, None] * length[open_]
             low = np.where(self.ids[:, None] == query_ids[open_], -np.inf, scores - bound)
             least = np.partition(low, max(0, n - k), axis=0)[max(0, n - k)] if n > k else np.full(len(open_), -np.inf)
@@ -89,11 +89,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     queries = queries.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
     n_vectors, n_queries = (max(1, -(-df.count() // size)) for df, size in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK)))
 
+    cells = n_vectors * n_queries  # small in bytes but dear, so each is a task of its own
+
     def dealt(df: DataFrame, own: int, others: int, first: bool) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own)).alias("_own")
         other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("_other")
         spread = df.select("vec_id", "vector", block, other)
-        return spread.select("vec_id", "vector", F.concat_ws("-", *(("_own", "_other") if first else ("_other", "_own"))).alias("cell"))
+        cell = F.concat_ws("-", *(("_own", "_other") if first else ("_other", "_own"))).alias("cell")
+        return spread.select("vec_id", "vector", cell).repartition(cells, "cell")
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
