@@ -510,13 +510,15 @@ def tool_tables(spark: SparkSession, tables_dir: str, privileged: bool) -> tools
 
 
 def call_tool(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The blast-radius tool called by name over every indicator value of the queue. The
-    tools are also left registered as SQL functions, over views of the masked tables."""
-    held = tool_tables(spark, tables_dir, UNPRIVILEGED)
+    """The blast-radius tool called by name over every indicator value of the queue. The result's
+    session also has the tools as SQL functions, over views of the masked tables; it is a new
+    one, so that no view of the caller is replaced."""
+    session = spark.newSession()
+    held = tool_tables(session, tables_dir, UNPRIVILEGED)
     views = {"accounts": held.accounts, "account_risk_scores": held.scores, "account_actions": held.actions,
              "indicators": held.indicators, "campaigns": held.campaigns, "threat_actors": held.actors,
              "indicator_intel": held.intel, "incidents": held.incidents}
     for name, table in views.items():
         table.createOrReplaceTempView(name)
-    tools.register_tools(spark, UNPRIVILEGED)
+    tools.register_tools(session, UNPRIVILEGED)
     return tools.call_tool("blast_radius", lookups.as_keys(held.incidents, "indicator_value"), held)
