@@ -1,4 +1,5 @@
-"""What happened over time: account histories, effects of actions, bursts of alerts.
+"""What happened over time: account histories, effects of actions, bursts of alerts, and what
+was known before each incident.
 
 One account or indicator can hold a large share of all rows. Its rows are therefore reduced
 to one per day or per stretch of time before a window orders them.
@@ -84,3 +85,87 @@ def alert_bursts(incidents: DataFrame, gap: dt.timedelta = dt.timedelta(hours=24
     return (rows.join(stretches, same).groupBy("indicator_type", "indicator", "burst")
             .agg(F.min("first").alias("burst_start"), F.max("last").alias("burst_end"),
                  F.sum("n").alias("incidents"), F.count_distinct("account_id").alias("accounts")).drop("burst"))
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def count_earlier(points: DataFrame, events: DataFrame) -> DataFrame:
+    """`points` (kind, key, micros and others) with n_earlier: how many rows of `events` (kind,
+    key, micros) have the same kind and key and a lower time.
+
+    Only the events of one hour are put in order; whole hours before it are summed by key.
+    """
+    others = [name for name in points.columns if name not in ("kind", "key", "micros")]
+    rows = (points.withColumn("_n", F.lit(0)).unionByName(events.withColumn("_n", F.lit(1)), allowMissingColumns=True)
+            .withColumn("_hour", F.floor(F.col("micros") / HOUR_MICROS)))
+    within = Window.partitionBy("kind", "key", "_hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("kind", "key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy("kind", "key", "_hour").agg(F.sum("_n").alias("_total"))
+             .withColumn("_before", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total"))
+    return (rows.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0))).where("_n = 0")
+            .join(hours, ["kind", "key", "_hour"])
+            .select("kind", "key", "micros", *others, (F.col("_before") + F.col("_within")).alias("n_earlier")))
+
+
+def last_score_before(days: DataFrame, scores: DataFrame) -> DataFrame:
+    """`days` (account_id, day) with `score`: the account's latest score dated before that day,
+    ties to the highest score_id; NULL if there is none. Scores are reduced to one per day first."""
+    daily = (scores.where("account_id is not null and score_date is not null")
+             .groupBy("account_id", F.col("score_date").alias("day"))
+             .agg(F.max_by(F.struct("risk_score", "risk_band", "top_signal", "score_date"), "score_id").alias("score")))
+    earlier = (Window.partitionBy("account_id").orderBy(F.unix_date("day"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return (days.withColumn("_asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
+            .withColumn("score", F.last("score", ignorenulls=True).over(earlier)).where("_asked").drop("_asked"))
+
+
+def incident_training_set(incidents: DataFrame, scores: DataFrame, signals: DataFrame, actions: DataFrame,
+                          recent_days: int = 30) -> DataFrame:
+    """Each incident once, with its label and what was known just before it was created.
+
+    The account's last score is one dated before the incident's UTC date. Signals count if
+    observed in the `recent_days` before the incident; actions, incidents on the account and
+    sightings of the indicator count from the start. A NULL account or indicator has none.
+    """
+    known = (incidents.select("incident_id", "created_at", "scenario_label", "account_id", "indicator_value").distinct()
+             .withColumn("day", utc_day(F.col("created_at"))))
+    at = F.unix_micros("created_at")
+    asked = [("signal", "account_id", at, 1), ("signal", "account_id", at - recent_days * 24 * HOUR_MICROS, -1),
+             ("action", "account_id", at, 1), ("incident", "account_id", at, 1), ("sighting", "indicator_value", at, 1)]
+    points = known.select("incident_id", F.inline(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), micros.alias("micros"), F.lit(sign).alias("sign"))
+        for kind, key, micros, sign in asked)))).where("key is not null and micros is not null")
+    seen = [("signal", signals.select("signal_id", "account_id", "observed_at").distinct(), "account_id", "observed_at"),
+            ("action", actions, "account_id", "taken_at"), ("incident", known, "account_id", "created_at"),
+            ("sighting", known, "indicator_value", "created_at")]
+    events = None
+    for kind, table, key, time in seen:
+        part = table.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.unix_micros(time).alias("micros"))
+        events = part if events is None else events.unionByName(part)
+    count = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("sign") * F.col("n_earlier")).otherwise(0))
+    counts = (count_earlier(points, events.where("key is not null and micros is not null")).groupBy("incident_id")
+              .agg(count("signal").alias(f"signals_{recent_days}d"),
+                   count("action").alias("past_actions"), count("incident").alias("past_incidents"),
+                   count("sighting").alias("past_sightings")))
+    latest = last_score_before(known.where("account_id is not null and day is not null").select("account_id", "day").distinct(), scores)
+    totals = [name for name in counts.columns if name != "incident_id"]
+    return (known.join(latest, ["account_id", "day"], "left").join(counts, "incident_id", "left").na.fill(0, totals)
+            .select("incident_id", "created_at", "scenario_label", "score.risk_score", "score.risk_band", "score.top_signal",
+                    F.datediff("day", "score.score_date").alias("score_age_days"), *totals))
+
+
+def source_value(indicators: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per intelligence source: how many of the values it lists turn up in incidents, how many of
+    these only it has, and how many days it listed them before they were first seen there."""
+    listings = (indicators.groupBy("source", "indicator_value").agg(F.min("first_seen").alias("listed_on"))
+                .withColumn("sources", F.count("*").over(Window.partitionBy("indicator_value"))))
+    sightings = (incidents.where(F.col("indicator_value").isNotNull())
+                 .select("incident_id", "indicator_value", "created_at").distinct().groupBy("indicator_value")
+                 .agg(F.count("*").alias("incidents"), utc_day(F.min("created_at")).alias("sighted_on")))
+    sighted = F.col("incidents").isNotNull()
+    lead = F.datediff("sighted_on", "listed_on")
+    return (listings.join(sightings, "indicator_value", "left").groupBy("source")
+            .agg(F.count("indicator_value").alias("listed"), F.count_if(sighted).alias("sighted"),
+                 F.count_if(sighted & (F.col("sources") == 1)).alias("sole"), F.count_if(lead > 0).alias("early"),
+                 F.avg(lead).alias("mean_lead_days"), F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents")))

@@ -47,6 +47,17 @@ def rule_symptoms(rules: DataFrame) -> DataFrame:
                         .alias("symptoms"))
 
 
+def rule_scores(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(symptoms, rule_id, score) for each distinct set of symptoms and each rule that shares one
+    with it; the score is their Jaccard similarity."""
+    wanted = rule_symptoms(rules).select("rule_id", F.array_distinct("symptoms").alias("wanted"))
+    shared = (sets.withColumn("symptom", F.explode("symptoms"))
+              .join(wanted.withColumn("symptom", F.explode("wanted")), "symptom")
+              .groupBy("symptoms", "rule_id", F.size("wanted").alias("n_wanted")).agg(F.count("*").alias("n_shared")))
+    score = F.col("n_shared") / (F.size("symptoms") + F.col("n_wanted") - F.col("n_shared"))
+    return shared.select("symptoms", "rule_id", score.cast("double").alias("score"))
+
+
 def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Best rule per incident by Jaccard similarity of narrative symptoms and rule
     symptoms; ties to the lowest rule id; ``NONE`` with score 0 when nothing overlaps.
@@ -56,13 +67,7 @@ def match_incidents(batch: DataFrame, rules: DataFrame) -> DataFrame:
     sets of symptoms, so the rules are matched to the distinct sets.
     """
     incidents = batch.select("incident_id", narrative_symptoms().alias("symptoms"))
-    sets = incidents.select("symptoms").distinct()
-    wanted = rule_symptoms(rules).select("rule_id", F.array_distinct("symptoms").alias("wanted"))
-    shared = (sets.withColumn("symptom", F.explode("symptoms"))
-              .join(wanted.withColumn("symptom", F.explode("wanted")), "symptom")
-              .groupBy("symptoms", "rule_id", F.size("wanted").alias("n_wanted")).agg(F.count("*").alias("n_shared")))
-    score = F.col("n_shared") / (F.size("symptoms") + F.col("n_wanted") - F.col("n_shared"))
-    best = (shared.withColumn("score", score.cast("double")).groupBy("symptoms")
+    best = (rule_scores(incidents.select("symptoms").distinct(), rules).groupBy("symptoms")
             .agg(F.min_by(F.struct("rule_id", "score"), F.struct(-F.col("score"), "rule_id")).alias("best")))
     # At most 2 ** len(SYMPTOMS) sets, a few thousand rows, so they can go to where the incidents are.
     return (incidents.join(F.broadcast(best), "symptoms", "left")

@@ -1,4 +1,5 @@
-"""Jobs over time: account timelines, effects of protective actions, alert bursts, rule drift."""
+"""Jobs over time: account timelines, effects of protective actions, alert bursts, rule drift,
+training rows for incident models, and the worth of intelligence sources."""
 
 from __future__ import annotations
 
@@ -33,6 +34,18 @@ def rule_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.rule_drift(read_table(spark, tables_dir, "incidents"), runbook.playbook_rules(spark))
 
 
+def incident_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known before each incident, with the label to learn, written as a table."""
+    t = Tables(spark, tables_dir)
+    rows = history.incident_training_set(t.incidents, t.account_risk_scores, t.risk_signals, t.account_actions)
+    return spark.read.parquet(save_table(rows, run_folder(spark, "history"), "incident_training_set"))
+
+
+def source_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which intelligence sources list indicators early that later turn up in incidents."""
+    return history.source_value(read_table(spark, tables_dir, "indicators"), read_table(spark, tables_dir, "incidents"))
+
+
 ACCOUNT_TIMELINE_SQL = """WITH events AS (
   SELECT account_id, CAST(score_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS event_time, 'score' AS event_type,
     score_id AS event_id, risk_band AS detail FROM account_risk_scores
@@ -78,3 +91,29 @@ RULE_DRIFT_SQL = f"""WITH {match_ctes(status=None)},
 SELECT r.*, r.match_share - p.match_share AS share_change, r.accuracy - p.accuracy AS accuracy_change,
   coalesce(r.accuracy < 0.8 AND r.accuracy < p.accuracy, false) AS drifting
 FROM r LEFT JOIN r p ON p.rule_id = r.rule_id AND p.month = r.month - INTERVAL 1 MONTH"""
+
+INCIDENT_TRAINING_SET_SQL = """WITH i AS (SELECT DISTINCT incident_id, created_at, scenario_label, account_id, indicator_value,
+    CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM incidents),
+  s AS (SELECT DISTINCT ON (incident_id) incident_id, risk_score, risk_band, top_signal, day - score_date AS age
+    FROM i JOIN account_risk_scores USING (account_id) WHERE score_date < day ORDER BY incident_id, score_date DESC, score_id DESC),
+  g AS (SELECT incident_id, count(DISTINCT signal_id) AS n FROM i JOIN risk_signals USING (account_id)
+    WHERE observed_at < created_at AND observed_at >= created_at - INTERVAL 720 HOUR GROUP BY 1),
+  a AS (SELECT incident_id, count(*) AS n FROM i JOIN account_actions USING (account_id) WHERE taken_at < created_at GROUP BY 1),
+  p AS (SELECT i.incident_id, count(*) AS n FROM i JOIN i o ON o.account_id = i.account_id AND o.created_at < i.created_at GROUP BY 1),
+  v AS (SELECT i.incident_id, count(*) AS n FROM i JOIN i o ON o.indicator_value = i.indicator_value
+    AND o.created_at < i.created_at GROUP BY 1)
+SELECT incident_id, created_at, scenario_label, risk_score, risk_band, top_signal, age AS score_age_days,
+  coalesce(g.n, 0) AS signals_30d, coalesce(a.n, 0) AS past_actions, coalesce(p.n, 0) AS past_incidents,
+  coalesce(v.n, 0) AS past_sightings
+FROM i LEFT JOIN s USING (incident_id) LEFT JOIN g USING (incident_id) LEFT JOIN a USING (incident_id)
+LEFT JOIN p USING (incident_id) LEFT JOIN v USING (incident_id)"""
+
+SOURCE_VALUE_SQL = """WITH l AS (SELECT source, indicator_value, min(first_seen) AS listed_on FROM indicators GROUP BY ALL),
+  s AS (SELECT indicator_value, CAST(min(created_at) AT TIME ZONE 'UTC' AS DATE) AS sighted_on FROM incidents
+    WHERE indicator_value IS NOT NULL GROUP BY 1),
+  c AS (SELECT source, count(DISTINCT incident_id) AS incidents FROM l JOIN incidents USING (indicator_value) GROUP BY 1)
+SELECT l.source, count(*) AS listed, count(sighted_on) AS sighted, count(*) FILTER (WHERE sighted_on IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM indicators o WHERE o.indicator_value = l.indicator_value AND o.source <> l.source)) AS sole,
+  count(*) FILTER (WHERE listed_on < sighted_on) AS early, avg(sighted_on - listed_on) AS mean_lead_days,
+  coalesce(any_value(c.incidents), 0) AS incidents
+FROM l LEFT JOIN s USING (indicator_value) LEFT JOIN c USING (source) GROUP BY l.source"""
