@@ -129,3 +129,18 @@ def test_mixed_rows_keep_their_columns(spark):
     assert found.columns == docs.columns
     counts = found.groupBy("source").count().toPandas().set_index("source")["count"]
     assert counts["a"] == pytest.approx(400 / 3, abs=4) and counts["b"] == pytest.approx(800 / 3, abs=4)
+
+
+def test_schedule_spreads_sources_and_takes_what_the_mixture_takes(spark):
+    rows = [(k, " ".join(["w"] * (1 + k % 40)), "abc"[k % 3]) for k in range(900)] + [(900, None, "a"), (901, "w " * 700, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = mixing.scheduled(docs, slots=2000).toPandas().sort_values("position", kind="stable")
+    taken = mixing.mix_sources(docs, slots=2000).toPandas()
+    words = order.groupby("doc_id").n_words.sum()
+    assert words.to_dict() == {row.doc_id: row.taken for row in taken.itertuples() if row.taken}
+    ends = order.first_word + order.n_words
+    assert (ends <= order.doc_id.map(taken.set_index("doc_id")["size"])).all() and order.position.between(0, 1).all()
+    share = order.groupby("source").n_words.sum() / order.n_words.sum()
+    for part in range(10):
+        stretch = order[(order.position * 10).astype(int) == part]
+        assert (abs(stretch.groupby("source").n_words.sum() / stretch.n_words.sum() - share) < 0.05).all()

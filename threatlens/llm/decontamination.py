@@ -26,7 +26,7 @@ from threatlens.llm.frames import add_columns, written
 from threatlens.llm.words import alphanumeric_words, utf8_texts
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20  # as passages, a block takes about a hundred times its size on the driver
 SHARD_BYTES = 8 << 20
 FOUND = ("n_words long, n_hit long, items array<string>, "
          "matches array<struct<item_id:string,item_word:int,word:int,n_words:int>>")

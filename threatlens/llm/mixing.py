@@ -12,6 +12,7 @@ their own, with smaller slots.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def schedule(targets: DataFrame, total: int, block: int) -> DataFrame:
 
 
 def schedules(targets: DataFrame, slots: int) -> DataFrame:
-    """Rows (slot, source, turn, block) of one or more schedules of about `slots` slots each.
+    """Rows (slot, source, turn, block, position) of one or more schedules of about `slots` slots each.
 
     The first has slots of equal size for all sources. Those that would get fewer than
     LEAST_SLOTS of them go to a next one, with slots of `block` words that suit them, and so on.
@@ -93,7 +94,8 @@ def schedules(targets: DataFrame, slots: int) -> DataFrame:
         enough = 0 if block == 1 else min(LEAST_SLOTS * block, mean)  # the largest source always has enough
         served = rest.where(F.col("target") >= enough).select(F.col("source").alias("_served"))
         part = schedule(rest, math.ceil(total or 0), block)
-        part = part.join(served, part["source"].eqNullSafe(served["_served"]), "left_semi").withColumn("block", F.lit(block))
+        part = part.join(served, part["source"].eqNullSafe(served["_served"]), "left_semi").withColumns(
+            {"block": F.lit(block), "position": F.col("slot") * block / F.lit(max(total or 0, 1))})
         plan, rest = part if plan is None else plan.union(part), rest.where(F.col("target") < enough)
 
 
@@ -118,17 +120,17 @@ def lay_out(sizes: DataFrame, seed: int = 0, shelves: int = 1024) -> DataFrame:
             .drop("_mix", "_shelf", "_source", "_of", "_before", "_inner"))
 
 
-def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, slots: int = SLOTS,
-                max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """What the mixture takes of each row of `docs` (doc_id, text, source).
+class Mixture(NamedTuple):
+    """A planned mixture: its slots, its sources, and every document cut at the borders of blocks."""
 
-    Returns doc_id, key (a hash of id and text), source, size (words), source_size,
-    target, taken (words, repeats counted) and copies (times that the block with the
-    document's first word is taken). A null or empty text has size 0 and is never taken.
-    Null is a source of its own. Rows that repeat an id are documents of their own.
-    Results depend on the rows and `seed` alone. `slots` bounds a schedule's length, and
-    so how finely targets are met, not what is taken.
-    """
+    plan: DataFrame
+    sources: DataFrame
+    pieces: DataFrame
+
+
+def plan_mixture(docs: DataFrame, weight: Column | None = None, seed: int = 0, slots: int = SLOTS,
+                 max_repeats: int = MAX_REPEATS) -> Mixture:
+    """Which block of its source each slot takes (`_block`), and which documents lie in which block (`_at`)."""
     sizes = written(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "source",
                                 n_words(F.col("text")).alias("size")), "mix-sizes")
     targets = written(source_targets(sizes, cycled_weight() if weight is None else weight, max_repeats), "mix-targets")
@@ -138,9 +140,8 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, sl
         F.col("source").alias("_source"), "source_size", "target", F.coalesce("block", F.greatest("source_size", F.lit(1))).alias("block"))
     own = of.select("_source", "source_size")
     n_blocks = F.greatest(F.ceil(F.col("source_size") / F.col("block")), F.lit(1))
-    draws = (plan.join(own, plan["source"].eqNullSafe(own["_source"]))
-             .where(F.col("turn") < n_blocks * max_repeats)
-             .groupBy("_source", (F.col("turn") % n_blocks).alias("_block")).agg(F.count("*").alias("_draws")))
+    taken = (plan.join(own, plan["source"].eqNullSafe(own["_source"])).where(F.col("turn") < n_blocks * max_repeats)
+             .select("_source", "position", (F.col("turn") % n_blocks).alias("_block")))
     placed = lay_out(sizes, seed)
     sized = of.select(F.col("_source").alias("_sized"), "block")
     placed = placed.join(sized, placed["source"].eqNullSafe(sized["_sized"])).drop("_sized")
@@ -149,6 +150,21 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, sl
     pieces = (placed.withColumn("_first", first).withColumn("_at", F.explode(F.sequence(first, last)))
               .withColumn("_words", F.least(F.col("start") + F.col("size"), (F.col("_at") + 1) * block)
                           - F.greatest(F.col("start"), F.col("_at") * block)))
+    return Mixture(taken, of, pieces)
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """What the mixture takes of each row of `docs` (doc_id, text, source).
+
+    Returns doc_id, key (a hash of id and text), source, size (words), source_size,
+    target, taken (words, repeats counted) and copies (times that the block with the
+    document's first word is taken). A null or empty text has size 0 and is never taken.
+    Null is a source of its own. Rows that repeat an id are documents of their own.
+    Results depend on the rows and `seed` alone. `slots` bounds a schedule's length, and
+    so how finely targets are met, not what is taken. Options are those of `plan_mixture`.
+    """
+    plan, of, pieces = plan_mixture(docs, **options)
+    draws = plan.groupBy("_source", "_block").agg(F.count("*").alias("_draws"))
     taken = (pieces.join(draws, pieces["source"].eqNullSafe(draws["_source"]) & (pieces["_at"] == draws["_block"]), "left")
              .groupBy("doc_id", "key", "source", "size", "start", "place")
              .agg(F.coalesce(F.sum(F.col("_words") * F.col("_draws")), F.lit(0)).alias("taken"),
@@ -156,6 +172,21 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0, sl
     return taken.join(of, taken["source"].eqNullSafe(of["_source"])).drop("_source", "start", "place", "block")
 
 
+def scheduled(docs: DataFrame, **options) -> DataFrame:
+    """The mixture in reading order: a row for each time that a slot takes part of a document.
+
+    Returns position (0 to 1; sort by it to read the mixture, in which any stretch holds every
+    source close to its share), doc_id, key, source, first_word (in the document, from 0) and
+    n_words. Options are those of `plan_mixture`.
+    """
+    plan, _, pieces = plan_mixture(docs, **options)
+    return (pieces.where("_words > 0")
+            .join(plan, pieces["source"].eqNullSafe(plan["_source"]) & (pieces["_at"] == plan["_block"]))
+            .select("position", "doc_id", "key", "source",
+                    F.greatest(F.col("_at") * F.col("block") - F.col("start"), F.lit(0)).alias("first_word"),
+                    F.col("_words").alias("n_words")))
+
+
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs` as often as the mixture takes them, with the same columns."""
     plan = (mix_sources(docs, **options).groupBy("key").agg(F.max("copies").alias("_copies"))

@@ -127,6 +127,7 @@ def with_original(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     keyed = pages.withColumn("_sha", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
     shared = (keyed.where(F.octet_length(F.coalesce("html", F.lit(""))) >= min_bytes).groupBy("_sha")
               .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1"))
+    shared = written(shared, "shared-payloads")  # Spark can split a join with a table where one payload has many pages
     return (keyed.join(shared, "_sha", "left")
             .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first")))
             .drop("_sha", "_first", "_n"))
