@@ -138,6 +138,7 @@ def plan_mixture(docs: DataFrame, weight: Column | None = None, seed: int = 0, s
     blocks = plan.groupBy(F.col("source").alias("_planned")).agg(F.max("block").alias("block"))
     of = targets.join(blocks, targets["source"].eqNullSafe(blocks["_planned"]), "left").select(
         F.col("source").alias("_source"), "source_size", "target", F.coalesce("block", F.greatest("source_size", F.lit(1))).alias("block"))
+    of = written(of, "mix-sources")  # of known size, so that Spark need not gather a source's documents to join it
     own = of.select("_source", "source_size")
     n_blocks = F.greatest(F.ceil(F.col("source_size") / F.col("block")), F.lit(1))
     taken = (plan.join(own, plan["source"].eqNullSafe(own["_source"])).where(F.col("turn") < n_blocks * max_repeats)
