@@ -120,3 +120,4 @@ def test_dialogues_with_a_model(spark):
                      *[("I2", turn, "whois", 1, None, "not_converged") for turn in range(3)], ("I3", 0, "decide", None, None, "no_decision")]
     written = spark.read.parquet(f"{target}/triage_recommendations").select("incident_id", "rationale", F.to_json("evidence_keys").alias("keys")).collect()
     assert [tuple(row) for row in written] == [("I1", "1 hits", '[{"tool":"blast_radius","lookup_key":"x"}]')]
+    assert "found" not in spark.read.parquet(f"{target}/dialogues_open").columns  # incidents keep keys, not rows
