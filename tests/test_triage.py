@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from threatlens.operators import agent, lookups, runbook, tools, triage
+from threatlens.operators import agent, evidence, lookups, runbook, tools, triage
 from threatlens.plans import runbook_jobs, triage_jobs
 from threatlens.session import run_folder
 from threatlens.sources.tables import Tables, read_table
@@ -99,6 +99,30 @@ def test_evidence_json_holds_planned_tools_and_no_raw_values(spark, ctx, run):
         assert not any(n in r["evidence"] for n in list(names)[:50] if len(n) > 3)
 
 
+def joined_last(df) -> bool:
+    """Whether nothing is shuffled, sorted or grouped after the join on lookup keys."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Join" in line)
+    return "_key" in plan[at] and not any(word in line for line in plan[:at] for word in ("Exchange", "Sort", "Aggregate", "Window"))
+
+
+def test_evidence_json_is_joined_last(run):
+    assert joined_last(run.evidence.with_json(run.recommendations))
+
+
+def test_answers_keep_the_order_of_the_calls(spark):
+    # made-up calls: a long answer in the middle, asked for twice, missing, and no calls
+    found = spark.createDataFrame([("blast_radius", "hot", evidence.LONG + 1, "many"), ("blast_radius", "x", 1, "one"),
+                                   ("enrich_indicator", "hot", 1, "ok")], "tool string, lookup_key string, n_rows long, answer string")
+    plans = {"I1": [("enrich_indicator", "hot"), ("blast_radius", "hot"), ("enrich_indicator", "none")],
+             "I2": [("blast_radius", "hot"), ("blast_radius", "x")], "I3": [("blast_radius", None)], "I4": [],
+             "I5": [("enrich_indicator", "hot")]} | {f"J{i}": [("blast_radius", "hot")] for i in range(100)}
+    rows = spark.createDataFrame(list(plans.items()), "id string, calls array<struct<tool:string,lookup_key:string>>")
+    got = {row.id: [tuple(answer) for answer in row.answers] for row in evidence.with_answers(rows, "id", "calls", found).collect()}
+    known = {(row.tool, row.lookup_key): row.answer for row in found.collect()}
+    assert got == {key: [(tool, known.get((tool, value))) for tool, value in calls] for key, calls in plans.items()}
+
+
 def test_later_runs_look_up_only_new_keys(spark, ctx, tmp_path):
     target, fixed = str(tmp_path), F.lit(dt.datetime(2026, 6, 1)).cast("timestamp")
     queue = ctx.tables.incidents.where("status = 'new'")
