@@ -217,6 +217,12 @@ def test_agent_converges_and_reports_non_convergence(spark, ctx):
     assert all("unknown tool no_such_tool" in r["evidence"] for r in never)
 
 
+def test_agent_evidence_is_joined_last(spark, ctx):
+    found = agent.agent_triage(incidents(spark, [("INC-1", "nothing"), ("INC-2", "nothing")]), ctx.tools)
+    assert joined_last(found)
+    assert [list(json.loads(row.evidence)) for row in found.collect()] == [list(row.tools_called) for row in found.collect()]
+
+
 def test_unknown_tool_is_an_error(spark, ctx):
     keys = spark.createDataFrame([("x",)], "key STRING")
     with pytest.raises(ValueError):
