@@ -110,6 +110,13 @@ def test_evidence_json_is_joined_last(run):
     assert joined_last(run.evidence.with_json(run.recommendations))
 
 
+def test_exploded_evidence_is_joined_last_and_equals_its_json(run):
+    found = triage_jobs.explode_run(run)
+    assert joined_last(found)
+    whole = triage_jobs.explode_evidence_rows(run.evidence.with_json(run.recommendations))
+    assert found.count() > 0 and found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
 def test_answers_keep_the_order_of_the_calls(spark):
     # made-up calls: a long answer in the middle, asked for twice, missing, and no calls
     found = spark.createDataFrame([("blast_radius", "hot", evidence.LONG + 1, "many"), ("blast_radius", "x", 1, "one"),
