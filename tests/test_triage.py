@@ -110,6 +110,10 @@ def test_evidence_json_is_joined_last(run):
     assert joined_last(run.evidence.with_json(run.recommendations))
 
 
+def test_latest_evidence_is_joined_last(run):
+    assert joined_last(triage_jobs.newest_with_evidence(run.recommendations, run.evidence))
+
+
 def test_exploded_evidence_is_joined_last_and_equals_its_json(run):
     found = triage_jobs.explode_run(run)
     assert joined_last(found)
