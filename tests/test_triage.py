@@ -234,6 +234,14 @@ def test_agent_evidence_is_joined_last(spark, ctx):
     assert [list(json.loads(row.evidence)) for row in found.collect()] == [list(row.tools_called) for row in found.collect()]
 
 
+def test_tools_answer_alike_from_current_scores(spark, ctx, tmp_path):
+    current = tools.with_current_scores(ctx.tools, str(tmp_path))
+    assert current.scores.count() == ctx.tools.scores.select("account_id").distinct().count() < ctx.tools.scores.count()
+    for name, column in (("get_account_risk", "account_id"), ("blast_radius", "indicator_value")):
+        before, after = (tools.call_tool(name, ctx.tables.incidents.select(column), t) for t in (ctx.tools, current))
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
 def test_unknown_tool_is_an_error(spark, ctx):
     keys = spark.createDataFrame([("x",)], "key STRING")
     with pytest.raises(ValueError):
