@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from threatlens.operators import tools, triage
+from threatlens.operators import history, tools, triage
 from threatlens.plans import feed_jobs, reports, triage_jobs
+from threatlens.sources.tables import Tables
 from threatlens.vocab import TOOLS
 
 BAD = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|MapInPandas")
@@ -42,3 +43,11 @@ def test_triage_steps_are_join_free_of_nested_loops(spark, small_dir):
 def test_latest_score_is_limited_before_the_shuffle(spark, small_dir):
     plan = physical(reports.latest_risk(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_training_rows_need_no_table_of_hours_or_sort_of_whole_files(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = physical(history.incident_training_set(t.incidents, t.account_risk_scores, t.risk_signals, t.account_actions))
+    assert not BAD.findall(plan)
+    assert "_hour" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*_hour", plan)
+    assert re.search(r"partial_max_by.*\n.* Sort .*\n.* Exchange hashpartitioning\(account_id", plan)

@@ -90,28 +90,32 @@ def alert_bursts(incidents: DataFrame, gap: dt.timedelta = dt.timedelta(hours=24
 HOUR_MICROS = 3_600_000_000
 
 
-def count_earlier(points: DataFrame, events: DataFrame) -> DataFrame:
-    """`points` (kind, key, micros and others) with n_earlier: how many rows of `events` (kind,
-    key, micros) have the same kind and key and a lower time.
+def count_earlier(rows: DataFrame, numbers: list[str]) -> DataFrame:
+    """`rows` (kind, key, micros, the columns `numbers` and others), each of the numbers replaced by
+    its sum over the rows of the same kind and key with a lower time.
 
-    Only the events of one hour are put in order; whole hours before it are summed by key.
+    Only the rows of one hour are put in order; whole hours before it are summed by key. Most hours
+    hold one row, so a hash table of their sums would be as large as the rows: the sums are read
+    off each hour's last row instead.
     """
-    others = [name for name in points.columns if name not in ("kind", "key", "micros")]
-    rows = (points.withColumn("_n", F.lit(0)).unionByName(events.withColumn("_n", F.lit(1)), allowMissingColumns=True)
-            .withColumn("_hour", F.floor(F.col("micros") / HOUR_MICROS)))
-    within = Window.partitionBy("kind", "key", "_hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_hour", F.floor(F.col("micros") / HOUR_MICROS))
+    hour = Window.partitionBy("kind", "key", "_hour").orderBy("micros")
     before = Window.partitionBy("kind", "key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (rows.groupBy("kind", "key", "_hour").agg(F.sum("_n").alias("_total"))
-             .withColumn("_before", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total"))
-    return (rows.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0))).where("_n = 0")
-            .join(hours, ["kind", "key", "_hour"])
-            .select("kind", "key", "micros", *others, (F.col("_before") + F.col("_within")).alias("n_earlier")))
+    total = lambda name, window: F.coalesce(F.sum(name).over(window), F.lit(0))
+    up_to = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (rows.select("kind", "key", "_hour", F.lead("micros").over(hour).alias("_next"), *(total(n, up_to).alias(n) for n in numbers))
+             .where("_next is null").select("kind", "key", "_hour", *(total(n, before).alias(f"_{n}") for n in numbers)))
+    within = hour.rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumns({n: total(n, within) for n in numbers}).join(hours, ["kind", "key", "_hour"])
+            .withColumns({n: F.col(n) + F.col(f"_{n}") for n in numbers}).select(*(n for n in rows.columns if n != "_hour")))
 
 
 def last_score_before(days: DataFrame, scores: DataFrame) -> DataFrame:
     """`days` (account_id, day) with `score`: the account's latest score dated before that day,
-    ties to the highest score_id; NULL if there is none. Scores are reduced to one per day first."""
-    daily = (scores.where("account_id is not null and score_date is not null")
+    ties to the highest score_id; NULL if there is none. Scores are reduced to one per day first,
+    after they are dealt out by day: few accounts have several a day, so reducing them where they
+    are read would only sort each large piece of a file in memory."""
+    daily = (scores.where("account_id is not null and score_date is not null").repartition("account_id", "score_date")
              .groupBy("account_id", F.col("score_date").alias("day"))
              .agg(F.max_by(F.struct("risk_score", "risk_band", "top_signal", "score_date"), "score_id").alias("score")))
     earlier = (Window.partitionBy("account_id").orderBy(F.unix_date("day"))
@@ -131,23 +135,24 @@ def incident_training_set(incidents: DataFrame, scores: DataFrame, signals: Data
     known = (incidents.select("incident_id", "created_at", "scenario_label", "account_id", "indicator_value").distinct()
              .withColumn("day", utc_day(F.col("created_at"))))
     at = F.unix_micros("created_at")
-    asked = [("signal", "account_id", at, 1), ("signal", "account_id", at - recent_days * 24 * HOUR_MICROS, -1),
-             ("action", "account_id", at, 1), ("incident", "account_id", at, 1), ("sighting", "indicator_value", at, 1)]
-    points = known.select("incident_id", F.inline(F.array(*(
-        F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), micros.alias("micros"), F.lit(sign).alias("sign"))
-        for kind, key, micros, sign in asked)))).where("key is not null and micros is not null")
-    seen = [("signal", signals.select("signal_id", "account_id", "observed_at").distinct(), "account_id", "observed_at"),
-            ("action", actions, "account_id", "taken_at"), ("incident", known, "account_id", "created_at"),
-            ("sighting", known, "indicator_value", "created_at")]
-    events = None
-    for kind, table, key, time in seen:
-        part = table.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.unix_micros(time).alias("micros"))
-        events = part if events is None else events.unionByName(part)
-    count = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("sign") * F.col("n_earlier")).otherwise(0))
-    counts = (count_earlier(points, events.where("key is not null and micros is not null")).groupBy("incident_id")
-              .agg(count("signal").alias(f"signals_{recent_days}d"),
-                   count("action").alias("past_actions"), count("incident").alias("past_incidents"),
-                   count("sighting").alias("past_sightings")))
+    # Each incident asks at its own time, where it also counts for later ones, and at the start of the recent days.
+    asked = [("account", "account_id", at, 1, 1), ("account", "account_id", at - recent_days * 24 * HOUR_MICROS, -1, 0),
+             ("indicator", "indicator_value", at, 1, 1)]
+    rows = known.select("incident_id", F.inline(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), micros.alias("micros"), F.lit(sign).alias("sign"),
+                 F.lit(n).alias("incidents")) for kind, key, micros, sign, n in asked))))
+    for name, table, time in [("signals", signals.select("signal_id", "account_id", "observed_at").distinct(), "observed_at"),
+                              ("actions", actions, "taken_at")]:
+        rows = rows.unionByName(table.select(F.lit("account").alias("kind"), F.col("account_id").alias("key"),
+                                             F.unix_micros(time).alias("micros"), F.lit(1).alias(name)), allowMissingColumns=True)
+    now = F.col("sign") == 1
+    count = lambda kind, number: F.sum(F.when(F.col("kind") == kind, number).otherwise(0))
+    counts = (count_earlier(rows.where("key is not null and micros is not null"), ["signals", "actions", "incidents"])
+              .where("sign is not null").groupBy("incident_id")
+              .agg(count("account", F.col("sign") * F.col("signals")).alias(f"signals_{recent_days}d"),
+                   count("account", F.when(now, F.col("actions"))).alias("past_actions"),
+                   count("account", F.when(now, F.col("incidents"))).alias("past_incidents"),
+                   count("indicator", F.col("incidents")).alias("past_sightings")))
     latest = last_score_before(known.where("account_id is not null and day is not null").select("account_id", "day").distinct(), scores)
     totals = [name for name in counts.columns if name != "incident_id"]
     return (known.join(latest, ["account_id", "day"], "left").join(counts, "incident_id", "left").na.fill(0, totals)
